@@ -93,7 +93,7 @@ def apply_transaction_updates(spark: SparkSession, tables_dir: str) -> DataFrame
     folder = run_folder(spark, "apply_transaction_updates")
     tx = read_transactions(spark, tables_dir)
     fact_path = f"{folder}/fact_transactions"
-    fact_table.write_fact_table(transactions.dedupe_transactions(tx), fact_path)
+    fact_table.store_fact_table(transactions.dedupe_transactions(tx), fact_path)
     fact_table.merge_into_fact_table(spark, fact_path, read_transaction_updates(spark, tables_dir))
     return fact_table.read_fact_table(spark, fact_path).select(*TRANSACTION_COLUMNS)
 
@@ -142,7 +142,7 @@ def recent_transactions_pruned(spark: SparkSession, tables_dir: str) -> DataFram
     """Look-back read from the fact table with partition pruning."""
     folder = run_folder(spark, "recent_transactions_pruned")
     path = f"{folder}/fact_transactions_optimized"
-    fact_table.write_fact_table(read_transactions(spark, tables_dir), path)
+    fact_table.store_fact_table(read_transactions(spark, tables_dir), path)
     return fact_table.recent_transactions_pruned(spark, path, AS_OF, LOOKBACK_DAYS)
 
 
@@ -291,7 +291,7 @@ def stream_apply_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact table kept current by a stream of updates, read back."""
     folder = run_folder(spark, "stream_apply_updates")
     fact_path = f"{folder}/fact_transactions"
-    fact_table.write_fact_table(transactions.dedupe_transactions(read_transactions(spark, tables_dir)), fact_path)
+    fact_table.store_fact_table(transactions.dedupe_transactions(read_transactions(spark, tables_dir)), fact_path)
     query = start_updates_stream(
         spark, stream_table(spark, tables_dir, "transaction_updates"), fact_path, f"{folder}/_checkpoint"
     )

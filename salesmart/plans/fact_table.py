@@ -33,9 +33,19 @@ from salesmart.sources.store import cut_lineage
 _CLUSTER_KEYS = [FACT_DATE, "business_id", "transaction_id"]
 
 
+def write_tasks(spark: SparkSession) -> int:
+    """Number of tasks writing the fact table: the session's shuffle parallelism.
+
+    The count is passed explicitly so that adaptive execution does not merge
+    the range partitions of a small input into one task, which would then
+    open and close every day's file serially.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _clustered(rows: DataFrame, partitions: int | None) -> DataFrame:
-    spread = rows.repartitionByRange(partitions, *_CLUSTER_KEYS) if partitions else rows.repartitionByRange(*_CLUSTER_KEYS)
-    return spread.sortWithinPartitions(*_CLUSTER_KEYS)
+    tasks = partitions or write_tasks(rows.sparkSession)
+    return rows.repartitionByRange(tasks, *_CLUSTER_KEYS).sortWithinPartitions(*_CLUSTER_KEYS)
 
 
 def _fact_rows(transactions: DataFrame) -> DataFrame:
@@ -55,15 +65,20 @@ def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     return scan_fact_table(spark, path).select(*FACT_COLUMNS)
 
 
-def write_fact_table(transactions: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Replace the fact table at ``path`` with ``transactions``; return it read back.
+def store_fact_table(transactions: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Replace the fact table at ``path`` with ``transactions``.
 
     No row is filtered: repeated and declined rows are stored as they are.
-    ``partitions`` sets the number of write tasks; by default the shuffle
-    partition setting applies and adaptive execution coalesces small ones.
+    ``partitions`` sets the number of write tasks (default: the session's
+    shuffle parallelism, see :func:`write_tasks`).
     """
     rows = _clustered(_fact_rows(transactions), partitions)
     rows.write.mode("overwrite").partitionBy(FACT_DATE).parquet(path)
+
+
+def write_fact_table(transactions: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+    """Replace the fact table at ``path`` with ``transactions``; return it read back."""
+    store_fact_table(transactions, path, partitions)
     return read_fact_table(transactions.sparkSession, path)
 
 
@@ -76,9 +91,14 @@ def _date_filter(col: Column, dates: list) -> Column:
     return cond
 
 
+def only_days(scan: DataFrame, dates: list) -> DataFrame:
+    """Rows of the listed days of a fact-table scan; prunes partitions at planning time."""
+    return scan.where(_date_filter(F.col(FACT_DATE), dates))
+
+
 def read_fact_days(spark: SparkSession, path: str, dates: list) -> DataFrame:
-    """Fact rows of the listed days only; the filter prunes partitions at planning time."""
-    return scan_fact_table(spark, path).where(_date_filter(F.col(FACT_DATE), dates))
+    """Fact rows of the listed days only."""
+    return only_days(scan_fact_table(spark, path), dates)
 
 
 def recent_transactions_pruned(
@@ -165,7 +185,7 @@ def merge_into_fact_table(
         return []
 
     replaced = wins.select("transaction_id")
-    kept = read_fact_days(spark, path, days).join(replaced, "transaction_id", "left_anti")
+    kept = only_days(stored, days).join(replaced, "transaction_id", "left_anti")
     fresh = _fact_rows(wins.select(*TRANSACTION_COLUMNS, FACT_VERSION))
     new_days = cut_lineage(kept.unionByName(fresh))
 

@@ -10,7 +10,7 @@ from salesmart.operators.products import transaction_lines_with_tax
 from salesmart.operators.transactions import dedupe_transactions, redate_transactions
 from salesmart.operators.updates import changed_sale_dates
 from salesmart.plans.daily_totals import materialize_daily_sales, refresh_daily_sales
-from salesmart.plans.fact_table import merge_into_fact_table, read_fact_table, write_fact_table
+from salesmart.plans.fact_table import merge_into_fact_table, write_fact_table
 from salesmart.sources.store import read_stored, replace_table
 
 MART_TABLES = [
@@ -84,4 +84,4 @@ def initial_fact_and_totals(
     """Store de-duplicated transactions as the fact table and their daily totals."""
     fact = write_fact_table(dedupe_transactions(transactions), fact_path)
     materialize_daily_sales(fact, totals_path)
-    return read_fact_table(transactions.sparkSession, fact_path)
+    return fact
