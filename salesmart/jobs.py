@@ -146,37 +146,32 @@ def recent_transactions_pruned(spark: SparkSession, tables_dir: str) -> DataFram
     return fact_table.recent_transactions_pruned(spark, path, AS_OF, LOOKBACK_DAYS)
 
 
-def _stored_fact_and_totals(spark: SparkSession, tables_dir: str, job: str):
-    folder = run_folder(spark, job)
-    fact_path = f"{folder}/fact_transactions_optimized"
-    totals_path = f"{folder}/mv_daily_sales"
-    fact = fact_table.write_fact_table(read_transactions(spark, tables_dir), fact_path)
-    daily_totals.materialize_daily_sales(fact, totals_path)
-    return fact_path, totals_path
+def materialize_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily approved totals of the stored fact table, stored as ``mv_daily_sales`` and read back."""
+    folder = run_folder(spark, "materialize_daily_sales")
+    fact = fact_table.write_fact_table(read_transactions(spark, tables_dir), f"{folder}/fact_transactions_optimized")
+    return daily_totals.materialize_daily_sales(fact, f"{folder}/mv_daily_sales")
 
 
-def materialize_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily approved totals, stored as ``mv_daily_sales`` and read back."""
-    _, totals_path = _stored_fact_and_totals(spark, tables_dir, "materialize_daily_sales")
-    return daily_totals.read_daily_totals(spark, totals_path)
+def _stored_totals(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Daily totals stored from the fact rows (the transactions), read back from storage."""
+    path = f"{run_folder(spark, job)}/mv_daily_sales"
+    return daily_totals.materialize_daily_sales(read_transactions(spark, tables_dir), path)
 
 
 def daily_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rounded daily totals in date order, read from the stored totals."""
-    _, totals_path = _stored_fact_and_totals(spark, tables_dir, "daily_sales_report")
-    return sales.daily_sales_report(daily_totals.read_daily_totals(spark, totals_path))
+    return sales.daily_sales_report(_stored_totals(spark, tables_dir, "daily_sales_report"))
 
 
 def sales_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day change of the stored daily totals."""
-    _, totals_path = _stored_fact_and_totals(spark, tables_dir, "sales_day_over_day")
-    return sales.sales_day_over_day(daily_totals.read_daily_totals(spark, totals_path))
+    return sales.sales_day_over_day(_stored_totals(spark, tables_dir, "sales_day_over_day"))
 
 
 def sales_year_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-to-date running totals of the stored daily totals."""
-    _, totals_path = _stored_fact_and_totals(spark, tables_dir, "sales_year_to_date")
-    return sales.sales_year_to_date(daily_totals.read_daily_totals(spark, totals_path))
+    return sales.sales_year_to_date(_stored_totals(spark, tables_dir, "sales_year_to_date"))
 
 
 def refresh_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
