@@ -115,8 +115,7 @@ def unmatched_basket_items(transactions: DataFrame, products: DataFrame) -> Data
     """Basket elements that name no catalogue product, with their 1-based position.
 
     Every row counts, declined or not, repeats included.  The element is
-    returned exactly as stored.  An anti join against the catalogue keeps
-    elements whose parsed id is NULL or unknown.
+    returned exactly as stored.
     """
     items = transactions.select(
         "transaction_id", F.posexplode("product_ids").alias("_pos", "item")
@@ -126,7 +125,17 @@ def unmatched_basket_items(transactions: DataFrame, products: DataFrame) -> Data
         "item",
         basket_item_id(F.col("item")).alias("_item_id"),
     )
+    return unmatched_elements(items, products).select("transaction_id", "position", "item")
+
+
+def unmatched_elements(items: DataFrame, products: DataFrame, item_id: str = "_item_id") -> DataFrame:
+    """Rows of ``items`` whose parsed product id names no catalogue product.
+
+    Elements that do not parse (NULL id) are unmatched by definition and skip
+    the join: in a shuffled anti join every NULL key would land in the same
+    partition, so a flood of junk elements would become one hot task.
+    """
     catalogue = products.select("product_id")
-    return items.join(
-        catalogue, items["_item_id"] == catalogue["product_id"], "left_anti"
-    ).select("transaction_id", "position", "item")
+    parsed = items.where(F.col(item_id).isNotNull())
+    known = parsed.join(catalogue, parsed[item_id] == catalogue["product_id"], "left_anti")
+    return items.where(F.col(item_id).isNull()).unionByName(known)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.basket import basket_item_id
+from salesmart.operators.products import unmatched_elements
 from salesmart.sources.schemas import TRANSACTION_COLUMNS
 
 CHECKS = [
@@ -111,10 +112,7 @@ def transaction_quality_report(
         .select("_row", F.explode("product_ids").alias("_item"))
         .select("_row", basket_item_id(F.col("_item")).alias("_item_id"))
     )
-    catalogue = products.select("product_id")
-    unmatched = items.join(
-        catalogue, items["_item_id"] == catalogue["product_id"], "left_anti"
-    ).agg(F.count_distinct("_row").alias("row_count"))
+    unmatched = unmatched_elements(items, products).agg(F.count_distinct("_row").alias("row_count"))
 
     report = counts.unionByName(unmatched.select(F.lit("unmatched_item").alias("check_name"), "row_count"))
     return report.select(
