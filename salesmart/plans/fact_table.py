@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -171,7 +172,9 @@ def merge_into_fact_table(
         | F.col("_stored_version").isNull()
         | (F.col("_stored_version") < F.col(FACT_VERSION))
     )
-    wins = cut_lineage(wins)
+    # Kept for the two uses below; the stored files it reads stay intact until
+    # the final write, which only reads the checkpointed new rows.
+    wins = wins.persist(StorageLevel.MEMORY_AND_DISK)
 
     touched = (
         wins.where(F.col("_stored").isNotNull())
@@ -182,12 +185,14 @@ def merge_into_fact_table(
     # One row per calendar day at most: a bounded list.
     days = [r["d"] for r in touched.collect()]
     if not days:
+        wins.unpersist()
         return []
 
     replaced = wins.select("transaction_id")
     kept = only_days(stored, days).join(replaced, "transaction_id", "left_anti")
     fresh = _fact_rows(wins.select(*TRANSACTION_COLUMNS, FACT_VERSION))
     new_days = cut_lineage(kept.unionByName(fresh))
+    wins.unpersist()
 
     (
         _clustered(new_days, partitions)
