@@ -14,6 +14,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from salesmart import jobs
+from salesmart.session import apply_missing, recommended_settings
 
 
 def _queries() -> dict:
@@ -37,7 +38,13 @@ def main(argv=None) -> None:
         for name, fn in sorted(queries.items()):
             print(f"{name:36s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
-    spark = SparkSession.builder.appName(f"salesmart-{args.query}").getOrCreate()
+    from pyspark import SparkConf
+
+    submitted = dict(SparkConf().getAll())
+    builder = apply_missing(
+        SparkSession.builder.appName(f"salesmart-{args.query}"), recommended_settings(), submitted
+    )
+    spark = builder.getOrCreate()
     result = queries[args.query](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

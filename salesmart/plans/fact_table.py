@@ -34,19 +34,17 @@ from salesmart.sources.store import cut_lineage
 _CLUSTER_KEYS = [FACT_DATE, "business_id", "transaction_id"]
 
 
-def write_tasks(spark: SparkSession) -> int:
-    """Number of tasks writing the fact table: the session's shuffle parallelism.
-
-    The count is passed explicitly so that adaptive execution does not merge
-    the range partitions of a small input into one task, which would then
-    open and close every day's file serially.
+def clustered_for_write(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Range-partition and sort rows on (day, merchant, id) for writing.
+
+    Without ``partitions`` the number of write tasks follows the data: the
+    range exchange starts at the session's shuffle parallelism and adaptive
+    execution merges neighbouring ranges up to the advisory partition size,
+    so a small merge or micro-batch does not schedule thousands of tasks and
+    a full build is split into evenly sized files.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _clustered(rows: DataFrame, partitions: int | None) -> DataFrame:
-    tasks = partitions or write_tasks(rows.sparkSession)
-    return rows.repartitionByRange(tasks, *_CLUSTER_KEYS).sortWithinPartitions(*_CLUSTER_KEYS)
+    spread = rows.repartitionByRange(partitions, *_CLUSTER_KEYS) if partitions else rows.repartitionByRange(*_CLUSTER_KEYS)
+    return spread.sortWithinPartitions(*_CLUSTER_KEYS)
 
 
 def _fact_rows(transactions: DataFrame) -> DataFrame:
@@ -70,10 +68,10 @@ def store_fact_table(transactions: DataFrame, path: str, partitions: int | None
     """Replace the fact table at ``path`` with ``transactions``.
 
     No row is filtered: repeated and declined rows are stored as they are.
-    ``partitions`` sets the number of write tasks (default: the session's
-    shuffle parallelism, see :func:`write_tasks`).
+    ``partitions`` fixes the number of write tasks; by default adaptive
+    execution sizes them from the data.
     """
-    rows = _clustered(_fact_rows(transactions), partitions)
+    rows = clustered_for_write(_fact_rows(transactions), partitions)
     rows.write.mode("overwrite").partitionBy(FACT_DATE).parquet(path)
 
 
@@ -195,7 +193,7 @@ def merge_into_fact_table(
     wins.unpersist()
 
     (
-        _clustered(new_days, partitions)
+        clustered_for_write(new_days, partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(FACT_DATE)

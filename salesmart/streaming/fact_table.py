@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from salesmart.functions.dates import sale_date
-from salesmart.plans.fact_table import write_tasks
+from salesmart.plans.fact_table import clustered_for_write
 from salesmart.sources.schemas import FACT_COLUMNS, FACT_DATE, FACT_LOAD, FACT_STORED
 
 STREAMED_FACT = StructType(FACT_STORED.fields + [StructField(FACT_LOAD, IntegerType())])
-_CLUSTER_KEYS = [FACT_DATE, "business_id", "transaction_id"]
 
 
 def start_fact_table_stream(
@@ -34,8 +33,7 @@ def start_fact_table_stream(
             F.lit(batch_id).cast("int").alias(FACT_LOAD),
         )
         (
-            rows.repartitionByRange(write_tasks(batch.sparkSession), *_CLUSTER_KEYS)
-            .sortWithinPartitions(*_CLUSTER_KEYS)
+            clustered_for_write(rows)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(FACT_DATE, FACT_LOAD)
