@@ -174,6 +174,13 @@ def sales_year_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.sales_year_to_date(_stored_totals(spark, tables_dir, "sales_year_to_date"))
 
 
+def merchant_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved sales per day and merchant, read from the stored fact table."""
+    path = f"{run_folder(spark, 'merchant_daily_sales')}/fact_transactions_optimized"
+    fact = fact_table.write_fact_table(read_transactions(spark, tables_dir), path)
+    return sales.merchant_daily_sales(fact, read_companies(spark, tables_dir))
+
+
 def refresh_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored totals after the fact table took the pending updates, refreshing only touched days.
 

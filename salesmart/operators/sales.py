@@ -88,3 +88,34 @@ def sales_year_to_date(daily: DataFrame) -> DataFrame:
         to_cents(_exact_total()).alias("sales"),
         to_cents(F.sum(_exact_total()).over(by_year)).alias("ytd_sales"),
     ).orderBy(F.asc_nulls_first("sale_date"))
+
+
+def merchant_daily_sales(fact: DataFrame, companies: DataFrame) -> DataFrame:
+    """Approved sales per calendar day and merchant, with the merchant's name and country.
+
+    ``payments`` counts approved rows with an id, ``total_sales`` is the exact
+    sum rounded to cents.  Merchants missing from ``companies`` (and a NULL
+    merchant) keep their rows with a NULL name and country.  On the fact table
+    a merchant's rows of a day are stored together, so the map-side partial
+    aggregation already emits about one row per merchant and day per file,
+    and only those partial sums are shuffled; the merchant dimension is
+    joined after the aggregation, on one row per merchant and day.
+    """
+    per_merchant = (
+        approved(fact)
+        .groupBy(sale_date("timestamp").alias("sale_date"), "business_id")
+        .agg(F.count("transaction_id").alias("payments"), F.sum(money("amount")).alias("_total"))
+    )
+    merchants = companies.select(F.col("company_id").alias("business_id"), "company_name", "country")
+    return (
+        per_merchant.join(merchants, "business_id", "left")
+        .select(
+            "sale_date",
+            "business_id",
+            "company_name",
+            "country",
+            "payments",
+            to_cents(F.col("_total")).alias("total_sales"),
+        )
+        .orderBy(F.asc_nulls_first("sale_date"), F.desc("total_sales"), F.asc_nulls_first("business_id"))
+    )

@@ -23,6 +23,7 @@ def recommended_settings(input_bytes: int | None = None, cores: int | None = Non
     * Shuffle partitions sized for ~256 MB each (and at least 3 per core), so
       fact-table write tasks and aggregation partitions fit in executor memory.
     * UTC session time zone: calendar days do not move with the cluster's zone.
+    * Checkpoint files of merges and refreshes are cleaned up when unused.
     """
     settings = {
         "spark.sql.adaptive.enabled": "true",
@@ -31,6 +32,9 @@ def recommended_settings(input_bytes: int | None = None, cores: int | None = Non
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * _MB),
         "spark.sql.files.maxPartitionBytes": str(256 * _MB),
         "spark.sql.session.timeZone": "UTC",
+        # Merges and refreshes checkpoint their new rows; remove those files
+        # once the DataFrames that used them are gone.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if input_bytes or cores:
         by_size = math.ceil((input_bytes or 0) / (256 * _MB))

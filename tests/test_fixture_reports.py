@@ -112,3 +112,13 @@ def test_refresh_of_a_day_that_loses_its_last_sale(spark, scratch):
     unrounded = {dt.date(2022, 3, 12): 1000.004}
     assert got == [(d, unrounded.get(d, s)) for d, s, *_ in DAILY_SERIES if d != dt.date(2022, 3, 13)]
     assert sorted(got) == sorted(tuple(r) for r in sales.daily_sales(fact_table.read_fact_table(spark, fact_path)).collect())
+
+
+def test_merchant_daily_sales_keeps_unknown_merchants(spark):
+    tx, companies, _, _ = frames(spark)
+    rows = [tuple(r) for r in sales.merchant_daily_sales(tx, companies).collect() if r.sale_date == dt.date(2022, 3, 12)]
+    assert rows == [
+        (dt.date(2022, 3, 12), 1, "Alpha", "Germany", 1, 500.00),
+        (dt.date(2022, 3, 12), 3, "Gamma", "germany", 1, 500.00),
+        (dt.date(2022, 3, 12), 9, None, None, 1, None),
+    ]

@@ -22,6 +22,7 @@ ORDERED = {
     "top_products": lambda r: (-r[1], r[0] is not None, r[0]),
     "vip_customers": lambda r: (-r[6], r[0]),
     "nth_purchase": lambda r: (r[3] is not None, r[3], r[0]),
+    "merchant_daily_sales": lambda r: (r[0] is not None, r[0], -(r[5] or 0) if r[5] is not None else 1, r[1] is not None, r[1]),
 }
 
 
