@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from salesmart.functions.dates import sale_date
+from salesmart.functions.dates import as_date, sale_date
 from salesmart.plans.fact_table import clustered_for_write
 from salesmart.sources.schemas import FACT_COLUMNS, FACT_DATE, FACT_LOAD, FACT_STORED
+from salesmart.sources.store import cut_lineage
 
 STREAMED_FACT = StructType(FACT_STORED.fields + [StructField(FACT_LOAD, IntegerType())])
 
@@ -46,3 +49,43 @@ def start_fact_table_stream(
 
 def read_streamed_fact_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(STREAMED_FACT).parquet(target).select(*FACT_COLUMNS)
+
+
+COMPACTED_LOAD = -1
+
+
+def compact_streamed_days(spark: SparkSession, target: str, days: list, last_committed: int) -> None:
+    """Rewrite the committed loads of each listed day as one load, leaving fewer, larger files.
+
+    A stream adds one ``load_id`` folder per day and micro-batch.  For each
+    day, the rows of loads up to ``last_committed`` (the last batch id the
+    stream committed, e.g. ``query.lastProgress["batchId"]``) move to load
+    ``-1``, re-clustered by merchant; later loads keep their own folders, so a
+    batch replayed after a stop still replaces exactly what it wrote.  The
+    day's rows are checkpointed before Spark overwrites the day folder, and
+    a rerun with the same arguments leaves the same rows.  Each day is one
+    overwrite, so this is meant for the recent days a stream keeps adding
+    to (a ``None`` day stands for the NULL-timestamp partition).
+    """
+    table = spark.read.schema(STREAMED_FACT).parquet(target)
+    view = f"streamed_fact_{uuid.uuid4().hex}"
+    rows_view = f"{view}_rows"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} USING parquet OPTIONS (path '{target}')")
+    columns = ", ".join(FACT_COLUMNS + ["loaded_at", FACT_LOAD])
+    try:
+        for day in days:
+            same_day = F.col(FACT_DATE).isNull() if day is None else F.col(FACT_DATE) == F.lit(as_date(day))
+            spec = "NULL" if day is None else f"DATE'{as_date(day).isoformat()}'"
+            rows = table.where(same_day).withColumn(
+                FACT_LOAD,
+                F.when(F.col(FACT_LOAD) <= last_committed, F.lit(COMPACTED_LOAD)).otherwise(F.col(FACT_LOAD)),
+            )
+            ordered = rows.repartition(FACT_LOAD).sortWithinPartitions(FACT_LOAD, "business_id", "transaction_id")
+            cut_lineage(ordered).createOrReplaceTempView(rows_view)
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {view} PARTITION ({FACT_DATE} = {spec}, {FACT_LOAD}) "
+                f"SELECT {columns} FROM {rows_view}"
+            )
+    finally:
+        spark.catalog.dropTempView(view)
+        spark.catalog.dropTempView(rows_view)

@@ -11,7 +11,7 @@ from salesmart.plans import fact_table
 from salesmart.sources import read_products, read_transaction_updates, read_transactions, stream_table
 from salesmart.sources.schemas import FACT_COLUMNS, TRANSACTION_COLUMNS
 from salesmart.streaming.daily_sales import read_streamed_totals, start_daily_sales_stream
-from salesmart.streaming.fact_table import read_streamed_fact_table, start_fact_table_stream
+from salesmart.streaming.fact_table import compact_streamed_days, read_streamed_fact_table, start_fact_table_stream
 from salesmart.streaming.lines import read_streamed_lines, start_lines_with_tax_stream
 from salesmart.streaming.updates import start_updates_stream
 
@@ -129,3 +129,31 @@ def test_update_stream_keeps_latest_version_whatever_the_arrival_order(spark, da
     got = fact_table.read_fact_table(spark, fact_path)
     want = updates.apply_transaction_updates(tx, upd)
     assert _rows(got, TRANSACTION_COLUMNS) == _rows(want, TRANSACTION_COLUMNS)
+
+
+def test_compaction_keeps_rows_and_replays_exact(spark, data_root, scratch):
+    tx = read_transactions(spark, f"{data_root}/sf0.001")
+    # Interleave the rows so that every batch touches most days.
+    files = _split(tx.withColumn("_k", F.col("transaction_id") % 4), scratch, "transactions_clean", 4, order=["_k"])
+    target, ckpt = f"{scratch}/fact", f"{scratch}/ckpt"
+    stream = lambda: stream_table(spark, scratch, "transactions_clean", max_files_per_trigger=1)
+    query = start_fact_table_stream(stream(), target, ckpt, ONE_FILE)
+    _run(query)
+    last = query.lastProgress["batchId"]
+    busiest = (
+        spark.read.parquet(target).groupBy("txn_date").count().orderBy(F.desc("count"), "txn_date").limit(3)
+    )
+    days = [r.txn_date for r in busiest.collect()] + [None]
+    folders = [f"{target}/txn_date={d if d else '__HIVE_DEFAULT_PARTITION__'}" for d in days]
+    before = sum(len(glob.glob(f"{f}/load_id=*/*.parquet")) for f in folders)
+    # Compact all but the last batch, as if it were still uncommitted, then replay it.
+    compact_streamed_days(spark, target, days, last - 1)
+    compact_streamed_days(spark, target, days, last - 1)
+    _replay_last_batch(ckpt)
+    _run(start_fact_table_stream(stream(), target, ckpt, ONE_FILE))
+    got = read_streamed_fact_table(spark, target)
+    assert _rows(got, FACT_COLUMNS) == _rows(tx, FACT_COLUMNS)
+    after = sum(len(glob.glob(f"{f}/load_id=*/*.parquet")) for f in folders)
+    assert after < before
+    compacted = spark.read.parquet(target).where(F.col("txn_date").isin(days[:3]) | F.col("txn_date").isNull())
+    assert {r.load_id for r in compacted.select("load_id").distinct().collect()} <= {-1, last}
