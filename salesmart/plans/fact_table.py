@@ -154,29 +154,33 @@ def merge_into_fact_table(
     """
     winners = latest_versions(updates)
     stored = scan_fact_table(spark, path)
+    # Every stored copy of each updated id: the oldest version among them and
+    # all days they sit in.  Normally an id has one stored row; after a stop
+    # in the middle of a previous merge's write it may have an old copy in one
+    # day and the new one in another, and both days must be rewritten.
     current = (
         stored.select("transaction_id", FACT_VERSION, FACT_DATE)
         .join(winners.select("transaction_id"), "transaction_id", "left_semi")
         .groupBy("transaction_id")
         .agg(
-            F.max(FACT_VERSION).alias("_stored_version"),
-            F.first(FACT_DATE).alias("_stored_date"),
+            F.min(FACT_VERSION).alias("_oldest_version"),
+            F.max(F.col(FACT_VERSION).isNull()).alias("_has_original"),
+            F.collect_set(F.struct(F.col(FACT_DATE).alias("d"))).alias("_stored_days"),
         )
-        .withColumn("_stored", F.lit(True))
     )
     decided = winners.join(current, "transaction_id", "left")
     wins = decided.where(
-        F.col("_stored").isNull()
-        | F.col("_stored_version").isNull()
-        | (F.col("_stored_version") < F.col(FACT_VERSION))
+        F.col("_stored_days").isNull()
+        | F.col("_has_original")
+        | (F.col("_oldest_version") < F.col(FACT_VERSION))
     )
-    # Kept for the two uses below; the stored files it reads stay intact until
+    # Kept for the uses below; the stored files it reads stay intact until
     # the final write, which only reads the checkpointed new rows.
     wins = wins.persist(StorageLevel.MEMORY_AND_DISK)
 
     touched = (
-        wins.where(F.col("_stored").isNotNull())
-        .select(F.col("_stored_date").alias("d"))
+        wins.select(F.explode("_stored_days").alias("_s"))
+        .select(F.col("_s.d").alias("d"))
         .unionByName(wins.select(sale_date("timestamp").alias("d")))
         .distinct()
     )
@@ -192,6 +196,11 @@ def merge_into_fact_table(
     new_days = cut_lineage(kept.unionByName(fresh))
     wins.unpersist()
 
+    # Days left without rows are emptied first: if the job stops before the
+    # write below, the ids whose old rows were removed are simply missing and
+    # a rerun adds them again.
+    present = {r[FACT_DATE] for r in new_days.select(FACT_DATE).distinct().collect()}
+    _empty_partitions(spark, path, [d for d in days if d not in present])
     (
         clustered_for_write(new_days, partitions)
         .write.mode("overwrite")
@@ -199,6 +208,4 @@ def merge_into_fact_table(
         .partitionBy(FACT_DATE)
         .parquet(path)
     )
-    present = {r[FACT_DATE] for r in new_days.select(FACT_DATE).distinct().collect()}
-    _empty_partitions(spark, path, [d for d in days if d not in present])
     return days

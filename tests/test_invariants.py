@@ -121,3 +121,33 @@ def test_fact_files_keep_each_merchant_together_within_a_day(spark, data_root, s
         table = pq.ParquetFile(f).read(columns=["business_id", "transaction_id"])
         keys = [(b is None, b, t) for b, t in zip(table["business_id"].to_pylist(), table["transaction_id"].to_pylist())]
         assert keys == sorted(keys, key=lambda k: (not k[0], k[1] or 0, k[2]))
+
+
+def test_merge_rerun_repairs_a_write_stopped_midway(spark, data_root, scratch):
+    src = f"{data_root}/odd"
+    tx, upd = read_transactions(spark, src), read_transaction_updates(spark, src)
+    fact_path = f"{scratch}/fact"
+    fact_table.store_fact_table(updates.dedupe_transactions(tx), fact_path)
+    # A payment whose latest version moved to another day: as if the merge had
+    # committed its new day and stopped before rewriting the old one.
+    winners = updates.latest_versions(upd).alias("w")
+    stored = fact_table.scan_fact_table(spark, fact_path).alias("s")
+    moved = (
+        winners.join(stored, "transaction_id")
+        .where(F.to_date("w.timestamp") != F.col("s.txn_date"))
+        .select("w.*")
+        .orderBy("transaction_id")
+        .limit(1)
+    )
+    row = moved.collect()[0]
+    day = row.timestamp.date().isoformat()
+    (
+        moved.select(*fact_table.FACT_COLUMNS, "loaded_at")
+        .write.mode("append")
+        .parquet(f"{fact_path}/txn_date={day}")
+    )
+    assert fact_table.read_fact_table(spark, fact_path).where(F.col("transaction_id") == row.transaction_id).count() == 2
+    fact_table.merge_into_fact_table(spark, fact_path, upd)
+    merged = fact_table.read_fact_table(spark, fact_path)
+    assert _bag(merged, TRANSACTION_COLUMNS) == _bag(updates.apply_transaction_updates(tx, upd), TRANSACTION_COLUMNS)
+    assert fact_table.merge_into_fact_table(spark, fact_path, upd) == []
