@@ -63,7 +63,9 @@ def compact_streamed_days(spark: SparkSession, target: str, days: list, last_com
     ``-1``, re-clustered by merchant; later loads keep their own folders, so a
     batch replayed after a stop still replaces exactly what it wrote.  The
     day's rows are checkpointed before Spark overwrites the day folder, and
-    a rerun with the same arguments leaves the same rows.  Each day is one
+    a rerun with the same arguments leaves the same rows.  Run it while the
+    stream writing ``target`` is stopped: the overwrite of a day would
+    otherwise race a batch being added to that day.  Each day is one
     overwrite, so this is meant for the recent days a stream keeps adding
     to (a ``None`` day stands for the NULL-timestamp partition).
     """
