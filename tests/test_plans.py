@@ -55,6 +55,7 @@ def _all_operators(t):
         "quality": quality.transaction_quality_report(t["tx"], t["companies"], t["users"], t["products"]),
         "merged": updates.apply_transaction_updates(t["tx"], t["upd"]),
         "changed": updates.changed_sale_dates(t["tx"], t["upd"]),
+        "merchant_daily": sales.merchant_daily_sales(t["tx"], t["companies"]),
     }
 
 
