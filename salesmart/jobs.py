@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+
 from salesmart.functions.tax import DEFAULT_RATE
 from salesmart.operators import customers, products, quality, sales, transactions, updates
 from salesmart.plans import daily_totals, fact_table, marts
