@@ -105,3 +105,11 @@ def test_tax_function_is_inlined(spark, tables):
     df = products.products_with_tax(tables["products"])
     plan = _formatted(df)
     assert "1.210000" in plan and "Python" not in plan
+
+
+def test_merchant_filter_on_the_fact_table_reaches_the_reader(spark, tables, scratch):
+    fact_table.store_fact_table(tables["tx"], f"{scratch}/fact")
+    df = fact_table.read_fact_table(spark, f"{scratch}/fact").where("business_id = 100018")
+    # Files are sorted by merchant within each day, so min/max statistics let
+    # the reader skip row groups of other merchants.
+    assert "EqualTo(business_id,100018)" in _formatted(df)
