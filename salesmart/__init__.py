@@ -15,6 +15,8 @@ Layout:
 * ``plans``     -- jobs that write and refresh stored tables.
 * ``streaming`` -- Structured Streaming versions of the table maintenance jobs.
 * ``jobs``      -- one callable per named query, taking (spark, tables_dir).
+* ``session``   -- recommended Spark settings for cluster runs.
+* ``expected_sql`` -- plain-SQL statements of the named queries, for cross-checks.
 """
 
 __version__ = "0.1.0"
