@@ -31,26 +31,27 @@ def small_star(edges: DataFrame) -> DataFrame:
     return lower.union(linked.select("a", F.col("least").alias("b"))).distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every ``a`` has one edge and no ``b`` is an ``a``; edges are distinct."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    uses = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return uses.where("out > 1 OR (out > 0 AND into > 0)").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every id in ``edges (a, b)``; a component is its smallest id.
 
-    Large-star and small-star alternate until the edges no longer change; they are then
-    stars around the smallest ids.  Smallest neighbours are combined before the shuffle,
-    and the joins have one row per node on one side, so adaptive execution can split a
-    node with very many neighbours.  Links of an id with itself and repeated links do no
-    harm; without links the result is empty.
+    Large-star and small-star alternate until the edges are stars around the smallest ids.
+    Smallest neighbours are combined before the shuffle, and the joins have one row per
+    node on one side, so adaptive execution can split a node with very many neighbours.
+    Ids that are only linked with themselves are left out, and repeated links do no harm;
+    without links the result is empty.
     """
-    edges = edges.where("a IS NOT NULL AND b IS NOT NULL").select("a", "b")
-    loners = edges.where("a = b").select("a")
-    edges = cut_lineage(edges.where("a != b"))
-    before = None
-    while True:
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = cut_lineage(edges.distinct())
+    while not _are_stars(edges):
         edges = cut_lineage(small_star(large_star(edges)))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    centres = edges.select(F.col("b").alias("node")).union(loners.select("a"))
-    centres = centres.join(stars, "node", "left_anti").distinct()
-    return stars.union(centres.select("node", F.col("node").alias("component")))
+    centres = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(centres)
