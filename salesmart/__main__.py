@@ -1,9 +1,10 @@
 """Run one named query from the command line.
 
-    python -m salesmart <query> <tables_dir> [--show N] [--out PATH]
+    python -m salesmart <query> <tables_dir> [--show N] [--out PATH] [--target PATH]
 
 Without ``--out`` the first rows are printed; with it the result is written as
-Parquet.  ``python -m salesmart --list`` names the queries.
+Parquet.  ``--target`` names the folder for the tables that the query itself stores;
+running it again replaces or resumes them.  ``python -m salesmart --list`` names the queries.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from salesmart import jobs
 from salesmart.session import apply_missing, recommended_settings
+from salesmart.sources.store import TARGET_SETTING
 
 
 def _queries() -> dict:
@@ -31,6 +33,7 @@ def main(argv=None) -> None:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--out")
+    parser.add_argument("--target")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     queries = _queries()
@@ -45,6 +48,8 @@ def main(argv=None) -> None:
         SparkSession.builder.appName(f"salesmart-{args.query}"), recommended_settings(), submitted
     )
     spark = builder.getOrCreate()
+    if args.target:
+        spark.conf.set(TARGET_SETTING, args.target)
     result = queries[args.query](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

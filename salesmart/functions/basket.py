@@ -9,8 +9,9 @@ and neither do integers too large for 64 bits.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Integer text after trimming spaces: optional sign, then ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Integer text after trimming spaces: optional sign, then ASCII digits up to the very end
+# (``$`` would also match before a final line break).
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def basket_item_id(item: Column) -> Column:

@@ -1,7 +1,7 @@
 """Exact money arithmetic.
 
 Amounts and prices arrive as doubles.  Every money computation reads them as
-``DECIMAL(18, 6)`` (exact to six places), computes in decimals and rounds once,
+``DECIMAL(24, 6)`` (exact to six places), computes in decimals and rounds once,
 half away from zero, to cents.  Ratios (means, percentages) are rounded with
 integer arithmetic on millionths, so no intermediate rounding can move a value
 that sits just below half a cent across it.  Results are returned as doubles.
@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MONEY = DecimalType(18, 6)
+MONEY = DecimalType(24, 6)
 _INTEGER = DecimalType(38, 0)
 _MICROS = 1_000_000
 
@@ -36,10 +36,6 @@ def to_cents(dec: Column) -> Column:
     return F.round(dec, 2).cast("double")
 
 
-def to_double(dec: Column) -> Column:
-    return dec.cast("double")
-
-
 def _millionths(dec: Column) -> Column:
     return (dec * F.lit(_MICROS)).cast(_INTEGER)
 

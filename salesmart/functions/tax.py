@@ -17,7 +17,7 @@ DEFAULT_RATE = Decimal("0.21")
 _DEFINITION = (
     "CREATE OR REPLACE TEMPORARY FUNCTION {name}(price DOUBLE, rate DECIMAL(9, 6) DEFAULT {rate}) "
     "RETURNS DOUBLE "
-    "RETURN CAST(ROUND(CAST(price AS DECIMAL(18, 6)) * (1 + rate), 2) AS DOUBLE)"
+    "RETURN CAST(ROUND(CAST(price AS DECIMAL(24, 6)) * (1 + rate), 2) AS DOUBLE)"
 )
 
 

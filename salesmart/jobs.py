@@ -2,8 +2,8 @@
 
 ``tables_dir`` holds the source tables (``transactions_clean``,
 ``transaction_updates``, ``companies_clean``, ``products_clean``,
-``users_combined``).  Jobs that store tables write them into a fresh folder
-under the session's warehouse root (see :mod:`salesmart.sources.store`) and
+``users_combined``).  Jobs that store tables write them into the folder
+that ``spark.salesmart.target`` names, or else into a fresh one under the session's warehouse root (see :mod:`salesmart.sources.store`) and
 return what they stored, read back from storage.
 
 The parameters below are the ones the named queries run with.  Reports that
@@ -16,7 +16,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesmart.functions.dates import sale_date
 from salesmart.functions.tax import DEFAULT_RATE
 from salesmart.operators import customers, products, quality, sales, transactions, updates
 from salesmart.plans import daily_totals, fact_table, marts
@@ -29,7 +31,7 @@ from salesmart.sources import (
     stream_table,
 )
 from salesmart.sources.schemas import TRANSACTION_COLUMNS
-from salesmart.sources.store import replace_table, run_folder
+from salesmart.sources.store import path_exists, replace_table, run_folder
 from salesmart.streaming.daily_sales import read_streamed_totals, start_daily_sales_stream
 from salesmart.streaming.fact_table import read_streamed_fact_table, start_fact_table_stream
 from salesmart.streaming.lines import read_streamed_lines, start_lines_with_tax_stream
@@ -183,19 +185,20 @@ def merchant_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored totals after the fact table took the pending updates, refreshing only touched days.
+    """Stored totals after late payments reached the fact table, refreshing only their days.
 
-    The fact table and totals are first stored from the de-duplicated
-    transactions; the updates are merged into the fact table; then only the
-    days listed by ``changed_sale_dates`` are recomputed.
+    The fact table and the totals are first stored without part of the payments of the
+    last days.  Those payments are then added, and only their days are recomputed.
     """
     folder = run_folder(spark, "refresh_daily_sales")
     fact_path, totals_path = f"{folder}/fact_transactions_optimized", f"{folder}/mv_daily_sales"
     tx = read_transactions(spark, tables_dir)
-    upd = read_transaction_updates(spark, tables_dir)
-    marts.initial_fact_and_totals(tx, fact_path, totals_path)
-    days = [r["sale_date"] for r in updates.changed_sale_dates(tx, upd).collect()]
-    fact_table.merge_into_fact_table(spark, fact_path, upd)
+    day = sale_date("timestamp")
+    late = F.coalesce((day >= F.lit(AS_OF)) & (F.col("transaction_id") % 2 == 0), F.lit(False))
+    fact = fact_table.write_fact_table(tx.where(~late), fact_path)
+    daily_totals.materialize_daily_sales(fact, totals_path)
+    fact_table.append_to_fact_table(tx.where(late), fact_path)
+    days = [r["d"] for r in tx.where(late).select(day.alias("d")).distinct().collect()]
     return daily_totals.refresh_daily_sales(spark, fact_path, totals_path, days)
 
 
@@ -206,7 +209,7 @@ def incremental_sales_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     tx = read_transactions(spark, tables_dir)
     marts.initial_fact_and_totals(tx, fact_path, totals_path)
     return marts.incremental_sales_refresh(
-        spark, tx, read_transaction_updates(spark, tables_dir), fact_path, totals_path
+        spark, read_transaction_updates(spark, tables_dir), fact_path, totals_path
     )
 
 
@@ -294,7 +297,9 @@ def stream_apply_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact table kept current by a stream of updates, read back."""
     folder = run_folder(spark, "stream_apply_updates")
     fact_path = f"{folder}/fact_transactions"
-    fact_table.store_fact_table(transactions.dedupe_transactions(read_transactions(spark, tables_dir)), fact_path)
+    if not path_exists(spark, f"{folder}/_checkpoint"):  # else the stream resumes on its table
+        tx = transactions.dedupe_transactions(read_transactions(spark, tables_dir))
+        fact_table.store_fact_table(tx, fact_path)
     query = start_updates_stream(
         spark, stream_table(spark, tables_dir, "transaction_updates"), fact_path, f"{folder}/_checkpoint"
     )

@@ -10,14 +10,6 @@ from salesmart.functions.money import money, to_cents
 from salesmart.functions.tax import DEFAULT_RATE, price_with_tax, register_tax_function
 from salesmart.operators.transactions import approved
 
-LINE_COLUMNS = [
-    "transaction_id",
-    "timestamp",
-    "total_ticket",
-    "product_sku",
-    "product_name",
-    "product_price",
-]
 TAXED_LINE_COLUMNS = [
     "transaction_id",
     "timestamp",

@@ -93,11 +93,7 @@ def redate_transactions(
 def dedupe_transactions(transactions: DataFrame) -> DataFrame:
     """One row per distinct transaction row (double deliveries collapsed).
 
-    Rows that share a ``transaction_id`` are copies of one another (a
-    property the source guarantees), so distinct rows are distinct ids and
-    the de-duplication shuffles on the id alone.  The result comes out
-    hash-partitioned on ``transaction_id``, which a following join or merge on
-    the id reuses instead of shuffling the table again.  The aggregation is
-    partial on the map side, so copies are collapsed before the shuffle.
+    All columns are compared, which plans as a hash aggregation without a sort.
+    It is partial on the map side, so copies are collapsed before the shuffle.
     """
-    return transactions.select(*TRANSACTION_COLUMNS).dropDuplicates(["transaction_id"])
+    return transactions.select(*TRANSACTION_COLUMNS).distinct()

@@ -13,9 +13,9 @@ corrections (NULL for rows of the initial load); readers drop it.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -29,20 +29,40 @@ from salesmart.sources.schemas import (
     FACT_VERSION,
     TRANSACTION_COLUMNS,
 )
-from salesmart.sources.store import cut_lineage
+from salesmart.sources.store import cut_lineage, is_complete
 
 _CLUSTER_KEYS = [FACT_DATE, "business_id", "transaction_id"]
 
 
-def clustered_for_write(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+#: Input of one write task; Parquet input grows several times in memory.
+TASK_BYTES = 256 << 20
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """Bytes of the files that ``rows`` is computed from; 0 if it reads none."""
+    spark = rows.sparkSession
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm = spark.sparkContext._jvm
+    paths = {file.rsplit("/", 1)[0] if "/part-" in file else file for file in rows.inputFiles()}
+    found = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name)) for name in paths]
+    return sum(path.getFileSystem(hadoop).getContentSummary(path).getLength() for path in found)
+
+
+def clustered_for_write(
+    rows: DataFrame, partitions: int | None = None, task_bytes: int = TASK_BYTES
+) -> DataFrame:
     """Range-partition and sort rows on (day, merchant, id) for writing.
 
-    Without ``partitions`` the number of write tasks follows the data: the
-    range exchange starts at the session's shuffle parallelism and adaptive
-    execution merges neighbouring ranges up to the advisory partition size,
-    so a small merge or micro-batch does not schedule thousands of tasks and
-    a full build is split into evenly sized files.
+    Without ``partitions`` the number of write tasks follows the data.  A build
+    whose input exceeds ``task_bytes`` per shuffle partition gets one task for each
+    ``task_bytes``.  A smaller one starts at the session's shuffle parallelism, and
+    adaptive execution merges neighbouring ranges, so a small merge or micro-batch
+    does not schedule thousands of tasks.
     """
+    if partitions is None:
+        needed = math.ceil(input_bytes(rows) / task_bytes)
+        usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = needed if needed > usual else None
     spread = rows.repartitionByRange(partitions, *_CLUSTER_KEYS) if partitions else rows.repartitionByRange(*_CLUSTER_KEYS)
     return spread.sortWithinPartitions(*_CLUSTER_KEYS)
 
@@ -137,75 +157,114 @@ def _empty_partitions(spark: SparkSession, path: str, dates: list) -> None:
         spark.catalog.dropTempView(view)
 
 
+def append_to_fact_table(transactions: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Add rows to the stored fact table; the files already there stay as they are."""
+    rows = clustered_for_write(_fact_rows(transactions), partitions)
+    rows.write.mode("append").partitionBy(FACT_DATE).parquet(path)
+
+
+# A merge is staged inside the table's folder; Spark's readers skip names that begin with "_".
+def _staged_rows(path: str) -> str:
+    return f"{path.rstrip('/')}/_merge/rows"
+
+
+def _staged_days(path: str) -> str:
+    return f"{path.rstrip('/')}/_merge/days"
+
+
+def _write_staged_days(spark: SparkSession, path: str, days: list) -> None:
+    listed = spark.createDataFrame([(day,) for day in days], f"{FACT_DATE} date")
+    listed.coalesce(1).write.mode("overwrite").parquet(_staged_days(path))
+
+
+def finish_merge(spark: SparkSession, path: str, partitions: int | None = None) -> list:
+    """Put a completely staged merge in place; return its days, or none if nothing is staged.
+
+    The staged rows are the whole new content of the listed days.  A stop at any point,
+    even with a day's folder missing, is made good by running this again.
+    """
+    if not is_complete(spark, _staged_days(path)):
+        return []
+    # One row per calendar day at most: a bounded list.
+    days = [r[FACT_DATE] for r in spark.read.schema(f"{FACT_DATE} date").parquet(_staged_days(path)).collect()]
+    if not days:
+        return []
+    rows = spark.read.schema(FACT_STORED).parquet(_staged_rows(path))
+    present = {r[FACT_DATE] for r in rows.select(FACT_DATE).distinct().collect()}
+    _empty_partitions(spark, path, [d for d in days if d not in present])
+    (
+        clustered_for_write(rows, partitions)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(FACT_DATE)
+        .parquet(path)
+    )
+    _write_staged_days(spark, path, [])
+    return days
+
+
 def merge_into_fact_table(
     spark: SparkSession, path: str, updates: DataFrame, partitions: int | None = None
 ) -> list:
     """Upsert corrected and late payments into the stored fact table.
 
-    Each id keeps the version with the greatest ``loaded_at`` among the stored
-    row (an original row counts as oldest) and the updates; a stored newer
-    version is never overwritten by an older one.  Only day partitions that
-    lose or gain a row are rewritten, with Spark's dynamic partition
-    overwrite; a day left without rows is emptied.  The rewritten rows are
-    checkpointed first, so the write never reads the files it replaces.
+    Each id keeps the version with the greatest ``loaded_at`` among its stored rows
+    (an original row counts as oldest) and the updates; a stored newer version is never
+    overwritten by an older one.  If an id has rows of several versions, only the newest
+    stay.  Only day partitions that lose or gain a row are rewritten.  Their new rows are
+    staged first, and a merge that was stopped after that is finished by the next one.
     Re-applying the same updates finds nothing to change and writes nothing.
 
-    Returns the rewritten days (``None`` for the NULL-timestamp partition).
+    Ids rise with arrival, so the stored table is only searched between the lowest and
+    the highest updated id, which skips the files of older payments.
+
+    Returns the rewritten days (``None`` for the NULL-timestamp partition), including
+    those of an earlier merge that was finished.
     """
-    winners = latest_versions(updates)
+    finished = finish_merge(spark, path, partitions)
+    winners = cut_lineage(latest_versions(updates))
+    low, high = winners.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    if low is None:
+        return finished
     stored = scan_fact_table(spark, path)
-    # Every stored copy of each updated id: the oldest version among them and
-    # all days they sit in.  Normally an id has one stored row; after a stop
-    # in the middle of a previous merge's write it may have an old copy in one
-    # day and the new one in another, and both days must be rewritten.
     current = (
-        stored.select("transaction_id", FACT_VERSION, FACT_DATE)
+        stored.where(F.col("transaction_id").between(low, high))
+        .select("transaction_id", FACT_VERSION, FACT_DATE)
         .join(winners.select("transaction_id"), "transaction_id", "left_semi")
         .groupBy("transaction_id")
         .agg(
-            F.min(FACT_VERSION).alias("_oldest_version"),
-            F.max(F.col(FACT_VERSION).isNull()).alias("_has_original"),
+            F.max(FACT_VERSION).alias("_newest"),
+            (F.max(F.col(FACT_VERSION).isNull()).cast("int") + F.count_distinct(FACT_VERSION)).alias("_versions"),
             F.collect_set(F.struct(F.col(FACT_DATE).alias("d"))).alias("_stored_days"),
         )
     )
-    decided = winners.join(current, "transaction_id", "left")
-    wins = decided.where(
-        F.col("_stored_days").isNull()
-        | F.col("_has_original")
-        | (F.col("_oldest_version") < F.col(FACT_VERSION))
+    decided = winners.join(current, "transaction_id", "left").withColumn(
+        "_wins", F.col("_newest").isNull() | (F.col("_newest") < F.col(FACT_VERSION))
     )
-    # Kept for the uses below; the stored files it reads stay intact until
-    # the final write, which only reads the checkpointed new rows.
-    wins = wins.persist(StorageLevel.MEMORY_AND_DISK)
-
+    changes = cut_lineage(decided.where(F.col("_wins") | (F.col("_versions") > 1)))
     touched = (
-        wins.select(F.explode("_stored_days").alias("_s"))
+        changes.select(F.explode("_stored_days").alias("_s"))
         .select(F.col("_s.d").alias("d"))
-        .unionByName(wins.select(sale_date("timestamp").alias("d")))
+        .unionByName(changes.where("_wins").select(sale_date("timestamp").alias("d")))
         .distinct()
     )
     # One row per calendar day at most: a bounded list.
     days = [r["d"] for r in touched.collect()]
     if not days:
-        wins.unpersist()
-        return []
-
-    replaced = wins.select("transaction_id")
-    kept = only_days(stored, days).join(replaced, "transaction_id", "left_anti")
-    fresh = _fact_rows(wins.select(*TRANSACTION_COLUMNS, FACT_VERSION))
-    new_days = cut_lineage(kept.unionByName(fresh))
-    wins.unpersist()
+        return finished
 
-    # Days left without rows are emptied first: if the job stops before the
-    # write below, the ids whose old rows were removed are simply missing and
-    # a rerun adds them again.
-    present = {r[FACT_DATE] for r in new_days.select(FACT_DATE).distinct().collect()}
-    _empty_partitions(spark, path, [d for d in days if d not in present])
-    (
-        clustered_for_write(new_days, partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(FACT_DATE)
-        .parquet(path)
+    # Of a changed id nothing stored stays, or its newest version if that beats the update.
+    beaten = changes.select(
+        F.col("transaction_id").alias("_id"), F.when(~F.col("_wins"), F.col("_newest")).alias("_stays")
     )
-    return days
+    kept = (
+        only_days(stored, days)
+        .join(beaten, F.col("transaction_id") == F.col("_id"), "left")
+        .where(F.col("_id").isNull() | F.coalesce(F.col(FACT_VERSION) == F.col("_stays"), F.lit(False)))
+        .select(*FACT_STORED.names)
+    )
+    fresh = _fact_rows(changes.where("_wins").select(*TRANSACTION_COLUMNS, FACT_VERSION))
+    kept.unionByName(fresh).write.mode("overwrite").parquet(_staged_rows(path))
+    _write_staged_days(spark, path, days)
+    finish_merge(spark, path, partitions)
+    return list({*finished, *days})

@@ -10,8 +10,8 @@ from salesmart.operators.products import transaction_lines_with_tax
 from salesmart.operators.transactions import dedupe_transactions, redate_transactions
 from salesmart.operators.updates import changed_sale_dates
 from salesmart.plans.daily_totals import materialize_daily_sales, refresh_daily_sales
-from salesmart.plans.fact_table import merge_into_fact_table, write_fact_table
-from salesmart.sources.store import read_stored, replace_table
+from salesmart.plans.fact_table import merge_into_fact_table, read_fact_table, write_fact_table
+from salesmart.sources.store import cut_lineage, is_complete, read_stored, replace_table
 
 MART_TABLES = [
     "transactions_recent",
@@ -61,21 +61,25 @@ def build_sales_marts(
 
 
 def incremental_sales_refresh(
-    spark: SparkSession,
-    transactions: DataFrame,
-    updates: DataFrame,
-    fact_path: str,
-    totals_path: str,
+    spark: SparkSession, updates: DataFrame, fact_path: str, totals_path: str
 ) -> DataFrame:
     """Merge pending updates into the fact table, then refresh only the touched days.
 
-    The touched days come from the transactions and the updates themselves,
-    not from the merge's outcome, so a rerun after a stop between the two
-    steps still refreshes every affected day.  Both steps are idempotent.
+    A payment's current day is taken from the stored fact table, which earlier updates may
+    have changed.  The list of days is stored beside the totals before the merge and
+    emptied after the refresh, so a rerun after a stop in between still refreshes them.
     """
-    days = [r["sale_date"] for r in changed_sale_dates(transactions, updates).collect()]
-    merge_into_fact_table(spark, fact_path, updates)
-    return refresh_daily_sales(spark, fact_path, totals_path, days)
+    pending = f"{totals_path.rstrip('/')}_pending_days"
+    changed = changed_sale_dates(read_fact_table(spark, fact_path), updates)
+    if is_complete(spark, pending):
+        changed = changed.union(read_stored(spark, pending, "sale_date date")).distinct()
+    days = replace_table(cut_lineage(changed).coalesce(1), pending, "sale_date date").collect()
+    merged = merge_into_fact_table(spark, fact_path, updates)
+    totals = refresh_daily_sales(
+        spark, fact_path, totals_path, list({*merged, *(r["sale_date"] for r in days)})
+    )
+    replace_table(spark.createDataFrame([], "sale_date date").coalesce(1), pending)
+    return totals
 
 
 def initial_fact_and_totals(

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_SETTING = "spark.salesmart.warehouse"
+TARGET_SETTING = "spark.salesmart.target"
 
 
 def _local_master(spark: SparkSession) -> bool:
@@ -60,7 +61,14 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``, so concurrent runs never collide."""
+    """Folder for the tables that one run of ``job`` stores.
+
+    With the setting ``spark.salesmart.target`` it is that folder, so a rerun replaces or
+    resumes the same tables.  Otherwise it is a fresh one, so concurrent runs never collide.
+    """
+    target = spark.conf.get(TARGET_SETTING, None)
+    if target:
+        return target.rstrip("/")
     return f"{warehouse_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
@@ -71,8 +79,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when the table at ``path`` was written to the end by a committed job."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    """True when the single-file table at ``path`` was written to the end.
+
+    Spark moves a finished file into place when its job commits, so the file itself
+    is the proof; success markers may be switched off on a cluster.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/part-*")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return len(files.globStatus(pattern) or []) > 0
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

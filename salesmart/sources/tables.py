@@ -53,9 +53,11 @@ def stream_table(
     """Read a source table as a stream of appended Parquet files.
 
     The file stream source needs a folder: a table stored as one file is
-    streamed from its parent folder with a file-name filter.
+    streamed from its parent folder with a file-name filter.  Files of any age
+    are read: by default Spark skips those much older than the newest one seen,
+    and a late delivery would be lost.
     """
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables_dir, name)

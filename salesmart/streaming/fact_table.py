@@ -82,7 +82,9 @@ def compact_streamed_days(spark: SparkSession, target: str, days: list, last_com
                 FACT_LOAD,
                 F.when(F.col(FACT_LOAD) <= last_committed, F.lit(COMPACTED_LOAD)).otherwise(F.col(FACT_LOAD)),
             )
-            ordered = rows.repartition(FACT_LOAD).sortWithinPartitions(FACT_LOAD, "business_id", "transaction_id")
+            # Ranges of (load, merchant, id) split a large day over several tasks.
+            keys = [FACT_LOAD, "business_id", "transaction_id"]
+            ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
             cut_lineage(ordered).createOrReplaceTempView(rows_view)
             spark.sql(
                 f"INSERT OVERWRITE TABLE {view} PARTITION ({FACT_DATE} = {spec}, {FACT_LOAD}) "

@@ -77,14 +77,14 @@ def test_merge_is_idempotent_and_refresh_equals_rebuild(spark, data_root, scratc
     tx, upd = read_transactions(spark, src), read_transaction_updates(spark, src)
     fact_path, totals_path = f"{scratch}/fact", f"{scratch}/totals"
     marts.initial_fact_and_totals(tx, fact_path, totals_path)
-    refreshed = marts.incremental_sales_refresh(spark, tx, upd, fact_path, totals_path)
+    refreshed = marts.incremental_sales_refresh(spark, upd, fact_path, totals_path)
     merged = fact_table.read_fact_table(spark, fact_path)
     assert _bag(merged, TRANSACTION_COLUMNS) == _bag(updates.apply_transaction_updates(tx, upd), TRANSACTION_COLUMNS)
     first = _bag(refreshed)
     assert first == _bag(sales.daily_sales(merged))
     # Applying the same updates again rewrites nothing and changes nothing.
     assert fact_table.merge_into_fact_table(spark, fact_path, upd) == []
-    again = marts.incremental_sales_refresh(spark, tx, upd, fact_path, totals_path)
+    again = marts.incremental_sales_refresh(spark, upd, fact_path, totals_path)
     assert _bag(again) == first
 
 

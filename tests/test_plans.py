@@ -2,9 +2,12 @@
 
 import contextlib
 import datetime as dt
+import glob
 import io
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.operators import customers, products, quality, sales, transactions, updates
 from salesmart.plans import fact_table
@@ -86,8 +89,12 @@ def test_first_n_per_buyer_is_limited_before_the_shuffle(tables):
 
 
 def test_aggregations_combine_before_the_shuffle(tables):
-    for df in (sales.daily_sales(tables["tx"]), updates.changed_sale_dates(tables["tx"], tables["upd"])):
-        assert "partial_" in _formatted(df) or "HashAggregate" in _formatted(df)
+    assert "partial_sum" in _formatted(sales.daily_sales(tables["tx"]))
+    dedupe = _formatted(transactions.dedupe_transactions(tables["tx"]))
+    # Details are listed from the scan upwards: one aggregation below the shuffle, one above.
+    assert "SortAggregate" not in dedupe and "Sort [" not in dedupe
+    details = dedupe[dedupe.index("(1) Scan") :]
+    assert details.index("HashAggregate") < details.index("Exchange") < details.rindex("HashAggregate")
     assert "partial_max_by" in _formatted(updates.apply_transaction_updates(tables["tx"], tables["upd"]))
 
 
@@ -107,9 +114,14 @@ def test_tax_function_is_inlined(spark, tables):
     assert "1.210000" in plan and "Python" not in plan
 
 
-def test_merchant_filter_on_the_fact_table_reaches_the_reader(spark, tables, scratch):
-    fact_table.store_fact_table(tables["tx"], f"{scratch}/fact")
-    df = fact_table.read_fact_table(spark, f"{scratch}/fact").where("business_id = 100018")
-    # Files are sorted by merchant within each day, so min/max statistics let
-    # the reader skip row groups of other merchants.
-    assert "EqualTo(business_id,100018)" in _formatted(df)
+def test_files_of_the_fact_table_are_clustered_by_merchant(spark, tables, scratch):
+    day = tables["tx"].where("business_id IS NOT NULL").withColumn("timestamp", F.lit(dt.datetime(2022, 3, 1)))
+    fact_table.store_fact_table(day, f"{scratch}/fact", partitions=8)
+    ranges = []
+    for file in glob.glob(f"{scratch}/fact/txn_date=*/part-*.parquet"):
+        merchants = pq.read_table(file, columns=["business_id"]).column(0).to_pylist()
+        assert merchants == sorted(merchants)
+        ranges.append((merchants[0], merchants[-1]))
+    ranges.sort()
+    # A look-up of one merchant can skip all files but those whose range holds it.
+    assert len(ranges) > 4 and all(high <= low for (_, high), (low, _) in zip(ranges, ranges[1:]))
