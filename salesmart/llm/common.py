@@ -11,6 +11,9 @@ from salesmart.sources.tables import table_path
 #: A word: a run of characters other than space and the ASCII controls 9 to 13.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Average rows of a bucket in which rows of a group are numbered together.
+BUCKET_ROWS = 10_000
+
 #: Rows that are sent to every executor at most; larger tables are joined by a shuffle.
 BROADCAST_ROWS = 100_000
 

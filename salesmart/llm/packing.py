@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import running_totals
+from salesmart.llm.common import BUCKET_ROWS, running_totals
 from salesmart.llm.exact_duplicates import text_slices
 from salesmart.llm.tokenizing import broadcast_tokenizer, encode, kept_results, slices
 from salesmart.sources.store import cut_lineage
@@ -168,7 +168,7 @@ def pack_documents(
     pieces = cut_lineage(texts.mapInArrow(_tokenized_pieces(definition, sequence_tokens), PIECES))
     counts = {row.length: row["count"] for row in pieces.groupBy("length").count().collect()}
     table = spark.sparkContext.broadcast(lookup_table(plan_sequences(counts, sequence_tokens)))
-    buckets = 1 + sum(counts.values()) // 100_000
+    buckets = 1 + sum(counts.values()) // BUCKET_ROWS
     ranked = running_totals(
         pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets))),
         "length",

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import WORD, running_totals, small_side
+from salesmart.llm.common import BUCKET_ROWS, WORD, running_totals, small_side
 from salesmart.sources.store import cut_lineage
 
 #: floor(2**31 / golden ratio), odd: multiples modulo 2**31 are golden-ratio points.
@@ -141,7 +141,7 @@ def mix_sources(
         .withColumn("blocks", F.ceil(F.col("source_size") / F.col("block_size")))
         .withColumn("slots", F.col("target") / F.col("block_size"))
     )
-    buckets = 1 + sizes.count() // 100_000
+    buckets = 1 + sizes.count() // BUCKET_ROWS
     shuffled = F.xxhash64(F.lit(seed), "doc_id")
     named = sizes.join(
         small_side(sources).withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named"))
