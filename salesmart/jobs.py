@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import sale_date
 from salesmart.functions.tax import DEFAULT_RATE
-from salesmart.operators import customers, products, quality, sales, transactions, updates
+from salesmart.operators import cards, customers, products, quality, sales, transactions, updates
 from salesmart.plans import daily_totals, fact_table, marts
 from salesmart.sources import (
     read_companies,
@@ -66,6 +66,16 @@ def recent_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transactions.recent_transactions(read_transactions(spark, tables_dir), AS_OF, LOOKBACK_DAYS)
 
 
+def card_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments, approvals and declines of each card over the look-back."""
+    return cards.card_activity(read_transactions(spark, tables_dir), AS_OF, LOOKBACK_DAYS)
+
+
+def country_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved sales per day and merchant country."""
+    return sales.country_daily_sales(read_transactions(spark, tables_dir), read_companies(spark, tables_dir))
+
+
 def vip_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buyers whose approved spending exceeds the threshold."""
     return customers.vip_customers(

@@ -119,3 +119,21 @@ def merchant_daily_sales(fact: DataFrame, companies: DataFrame) -> DataFrame:
         )
         .orderBy(F.asc_nulls_first("sale_date"), F.desc("total_sales"), F.asc_nulls_first("business_id"))
     )
+
+
+def country_daily_sales(transactions: DataFrame, companies: DataFrame) -> DataFrame:
+    """Approved sales per calendar day and merchant country, in lower case and trimmed.
+
+    Sales of unknown merchants and countries count under a NULL country, so the rows of a
+    day add up to its total.  Merchants join after the sums by merchant and day.
+    """
+    per_merchant = (
+        approved(transactions)
+        .groupBy(sale_date("timestamp").alias("sale_date"), "business_id")
+        .agg(F.sum(money("amount")).alias("_total"))
+    )
+    countries = companies.select(
+        F.col("company_id").alias("business_id"), F.lower(F.trim("country")).alias("country")
+    )
+    totals = per_merchant.join(countries, "business_id", "left").groupBy("sale_date", "country")
+    return totals.agg(to_cents(F.sum("_total")).alias("total_sales"))
