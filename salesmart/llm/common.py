@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,18 @@ BUCKET_ROWS = 10_000
 BROADCAST_ROWS = 100_000
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder it was loaded from.
+
+    This serves sessions whose workers start in another folder.  On a cluster the package
+    is shipped with the job, and a folder that a machine does not have does no harm.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    spark.sparkContext.environment.setdefault("PYTHONPATH", root)
+
+
 def read_text_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
