@@ -2,42 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.sources.store import cut_lineage
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+def _least(edges: DataFrame) -> DataFrame:
+    """``node, low``: the smallest id that each ``a`` is linked with."""
+    return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
 
 
-def _with_least(edges: DataFrame) -> DataFrame:
-    """``edges`` with ``least``: the smallest of ``a`` and the ids it is linked with."""
-    least = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
-    return edges.join(least, F.col("a") == F.col("node")).select("a", "b", F.least("a", "low").alias("least"))
+def _ends(edges: DataFrame, *pairs: tuple[Column, Column]) -> DataFrame:
+    """One row ``a, b`` per edge and pair, from a single pass over ``edges``."""
+    ends = F.array(*(F.struct(a.alias("a"), b.alias("b")) for a, b in pairs))
+    return edges.select(F.explode(ends).alias("end")).select("end.a", "end.b")
 
 
 def large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node with the node's smallest neighbour."""
-    linked = _with_least(_both_ways(edges)).where("b > a AND b != least")
-    return linked.select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    """Link every larger neighbour of a node with the smallest of the node and its neighbours.
+
+    Edges lead from the larger id ``a`` to the smaller ``b``, so the edges from a node
+    already hold its smallest neighbour; a node without any is the smallest itself.
+    The result may repeat edges.
+    """
+    linked = edges.join(_least(edges), F.col("b") == F.col("node"), "left")
+    return linked.select("a", F.coalesce("low", "b").alias("b"))
 
 
 def small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours with the smallest of them."""
-    linked = _with_least(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-    lower = linked.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return lower.union(linked.select("a", F.col("least").alias("b"))).distinct()
+    linked = edges.join(_least(edges), F.col("a") == F.col("node"))
+    low = F.col("low")
+    return _ends(linked, (F.col("a"), low), (F.col("b"), low)).where("a != b").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every ``a`` has one edge and no ``b`` is an ``a``; edges are distinct."""
-    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
-        edges.select("b", F.lit(0), F.lit(1))
-    )
-    uses = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
-    return uses.where("out > 1 OR (out > 0 AND into > 0)").isEmpty()
+    ends = _ends(edges, (F.col("a"), F.lit(1)), (F.col("b"), F.lit(0)))
+    uses = ends.groupBy("a").agg(F.sum("b").alias("out"), F.min("b").alias("only_out"))
+    return uses.where("out > 1 OR (out > 0 AND only_out = 0)").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
