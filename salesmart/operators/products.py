@@ -123,11 +123,12 @@ def unmatched_basket_items(transactions: DataFrame, products: DataFrame) -> Data
 def unmatched_elements(items: DataFrame, products: DataFrame, item_id: str = "_item_id") -> DataFrame:
     """Rows of ``items`` whose parsed product id names no catalogue product.
 
-    Elements that do not parse (NULL id) are unmatched by definition and skip
-    the join: in a shuffled anti join every NULL key would land in the same
-    partition, so a flood of junk elements would become one hot task.
+    Elements that do not parse (NULL id) match nothing.  They join on a hash of
+    their row: with NULL as the key, a shuffled anti join would send them all
+    to the same partition, and a flood of junk elements would be one hot task.
     """
-    catalogue = products.select("product_id")
-    parsed = items.where(F.col(item_id).isNotNull())
-    known = parsed.join(catalogue, parsed[item_id] == catalogue["product_id"], "left_anti")
-    return items.where(F.col(item_id).isNull()).unionByName(known)
+    parsed = items[item_id].isNotNull()
+    key = F.coalesce(items[item_id], F.xxhash64(*(items[c] for c in items.columns)))
+    keyed = items.select("*", key.alias("_key"), parsed.alias("_parsed"))
+    named = F.col("_parsed") & (F.col("_key") == F.col("product_id"))
+    return keyed.join(products.select("product_id"), named, "left_anti").drop("_key", "_parsed")
