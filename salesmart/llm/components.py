@@ -24,17 +24,19 @@ def large_star(edges: DataFrame) -> DataFrame:
 
     Edges lead from the larger id ``a`` to the smaller ``b``, so the edges from a node
     already hold its smallest neighbour; a node without any is the smallest itself.
-    The result may repeat edges.
     """
     linked = edges.join(_least(edges), F.col("b") == F.col("node"), "left")
-    return linked.select("a", F.coalesce("low", "b").alias("b"))
+    return linked.select("a", F.coalesce("low", "b").alias("b")).distinct()
 
 
 def small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours with the smallest of them."""
+    """Link a node and its smaller neighbours with the smallest of them.
+
+    The result may repeat edges.
+    """
     linked = edges.join(_least(edges), F.col("a") == F.col("node"))
     low = F.col("low")
-    return _ends(linked, (F.col("a"), low), (F.col("b"), low)).where("a != b").distinct()
+    return _ends(linked, (F.col("a"), low), (F.col("b"), low)).where("a != b")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -47,7 +49,8 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every id in ``edges (a, b)``; a component is its smallest id.
 
-    Large-star and small-star alternate until the edges are stars around the smallest ids.
+    Small-star and large-star alternate until the edges are stars around the smallest ids.
+    Small-star comes first, so stars that share a few members become one in a single round.
     Smallest neighbours are combined before the shuffle, and the joins have one row per
     node on one side, so adaptive execution can split a node with very many neighbours.
     Ids that are only linked with themselves are left out, and repeated links do no harm;
@@ -56,6 +59,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = cut_lineage(edges.distinct())
     while not _are_stars(edges):
-        edges = cut_lineage(small_star(large_star(edges)))
+        edges = cut_lineage(large_star(small_star(edges)))
     centres = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(centres)

@@ -105,7 +105,7 @@ class _Bucket:
         equal = np.count_nonzero(self.rows[:count] == row, axis=1) if count else np.empty(0, int)
         if count and equal[best := int(equal.argmax())] >= ALIKE:
             return [self.ids[best]], False
-        near = {self.group[i]: self.ids[i] for i in np.flatnonzero(equal >= LINKED).tolist()}
+        near = {self.group[i]: self.ids[i] for i in np.flatnonzero(equal >= LINKED)[::-1].tolist()}
         if near:
             self.group = [doc_id if g in near else g for g in self.group]
         if count == len(self.rows):
@@ -117,7 +117,10 @@ class _Bucket:
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Loose links within buckets, from rows sorted by bucket.
+    """Loose links within buckets, from rows sorted by bucket and id.
+
+    Texts are thus linked with small ids, mostly the same ones in all buckets, and the
+    search for components starts from few links that are almost stars.
 
     Rows that already are links pass through.  Representatives are passed on as well, so
     that the same function joins what several partitions know of a bucket.
@@ -160,10 +163,10 @@ def _loose_links(signatures: DataFrame) -> DataFrame:
         F.explode("bands").alias("bucket"), "doc_id", "signature", F.lit(None).cast("long").alias("linked")
     )
     schema = rows.schema
-    local = rows.sortWithinPartitions("bucket").mapInArrow(_link_buckets, schema)
+    local = rows.sortWithinPartitions("bucket", "doc_id").mapInArrow(_link_buckets, schema)
     return (
         local.repartition("bucket")
-        .sortWithinPartitions("bucket")
+        .sortWithinPartitions("bucket", "doc_id")
         .mapInArrow(_link_buckets, schema)
         .where("linked IS NOT NULL AND doc_id != linked")
         .select(F.col("doc_id").alias("a"), F.col("linked").alias("b"))
