@@ -179,7 +179,9 @@ def confirmed_stars(ids: list[int], sets: list[np.ndarray], percent: int) -> lis
 
     A text is compared with all others at once through the texts that hold its shingles.
     Texts already connected with a common one need no comparison with each other; the
-    others are compared with everything, so no link between parts is missed.
+    others are compared with everything, so no link between parts is missed.  The common
+    text is the first one until the largest part shows; texts skipped for the first one
+    that lie outside that part are then compared after all.
     """
     count = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -195,13 +197,8 @@ def confirmed_stars(ids: list[int], sets: list[np.ndarray], percent: int) -> lis
     owner = np.repeat(np.arange(count), sizes)[np.argsort(number, kind="stable")]
     after = np.cumsum(np.bincount(number))
     own = np.split(number, np.cumsum(sizes)[:-1])
-    common = 0
-    for i in range(count):
-        if i == 8:  # the largest part so far
-            roots = [root(j) for j in range(count)]
-            common = max(set(roots), key=roots.count)
-        if i and root(i) == root(common):
-            continue
+
+    def compare(i: int) -> None:
         ends = after[own[i]]
         starts = np.where(own[i] > 0, after[own[i] - 1], 0)
         held = ends - starts
@@ -210,6 +207,19 @@ def confirmed_stars(ids: list[int], sets: list[np.ndarray], percent: int) -> lis
         for j in np.flatnonzero(100 * shared >= percent * (sizes + sizes[i] - shared)).tolist():
             low, high = sorted((root(i), root(j)))
             parent[high] = low
+
+    common, skipped = 0, []
+    for i in range(count):
+        if i == 8:  # the largest part so far
+            roots = [root(j) for j in range(count)]
+            common = max(set(roots), key=roots.count)
+            for j in skipped:
+                if root(j) != root(common):
+                    compare(j)
+        if i and root(i) == root(common):
+            skipped.append(i)
+        else:
+            compare(i)
     least: dict[int, int] = {}
     for i, doc_id in enumerate(ids):
         least[root(i)] = min(doc_id, least.get(root(i), doc_id))

@@ -123,6 +123,14 @@ def test_a_large_family_of_near_copies_is_split_without_losing_links(spark, monk
     assert {r.doc_id: r.component_id for r in found.collect()} == least
 
 
+def test_a_chain_of_revisions_is_one_component_in_any_order():
+    revisions = [np.arange(8 * i, 8 * i + 100, dtype=np.uint64) for i in range(12)]  # only neighbours are linked
+    rng = random.Random(5)
+    for _ in range(200):
+        rng.shuffle(revisions)
+        assert near.confirmed_stars(list(range(12)), revisions, 85) == [(i, 0) for i in range(1, 12)]
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (3, 2)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
