@@ -1,6 +1,6 @@
 """Groups of near-duplicate texts: MinHash, banding, and confirmation on whole shingle sets.
 
-1. Each text gets 64 minima of universal hashes over its shingles, cut into 16 bands.
+1. Each text gets minima of universal hashes over its shingles, cut into bands of four.
    Texts with equal shingle sets go on as one.
 2. Texts that agree in a band and whose signatures are similar are linked loosely.
    Each bucket keeps only representatives to compare with, so neither memory nor
@@ -9,14 +9,16 @@
 3. The loose links' components hold all true links.  Inside them the full shingle sets
    are compared, and the confirmed links give the final components.
 
-A pair of similarity 0.85 shares no band with a probability of 7 in a million, and much
-less above.  Components larger than a task should hold are split into cells; texts that
+There are as many bands as the least similarity asked for needs: a pair just at it shares
+no band with a probability of at most 1 in 100,000, and much less above.  Components larger than a task should hold are split into cells; texts that
 do not join the main part of their component are then compared with every cell.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +30,16 @@ from salesmart.llm.exact_duplicates import text_slices
 from salesmart.llm.shingles import mixed, shingle_groups, shingle_sets
 from salesmart.sources.store import cut_lineage
 
-BANDS, BAND_ROWS = 16, 4
-HASHES = BANDS * BAND_ROWS
-_RANDOM = np.random.default_rng(3)
-_FACTORS = _RANDOM.integers(1, 1 << 32, HASHES, np.uint32) | np.uint32(1)
-_SHIFTS = _RANDOM.integers(0, 1 << 32, HASHES, np.uint32)
-_BAND_FACTORS = _RANDOM.integers(1, 1 << 63, (BAND_ROWS, 1), np.uint64) | np.uint64(1)
+BAND_ROWS = 4
+#: Probability with which a pair just at the least similarity may share no band.
+MISSED = 1e-5
+#: Minima that signatures keep for comparisons; there are at least so many.
+COMPARED = 64
+_BAND_FACTORS = np.random.default_rng(3).integers(1, 1 << 63, (BAND_ROWS, 1), np.uint64) | np.uint64(1)
 
-#: Equal minima from which texts count as alike for a bucket, and as loosely linked.
-#: The slack below the confirmed similarity covers the error of 64 minima.
-ALIKE, LINKED = 59, 35
+#: Equal minima from which texts count as alike for a bucket, and by how many fewer than
+#: expected at the least similarity they are loosely linked: the error of 64 minima.
+ALIKE, SLACK = 59, 19
 #: Texts and shingles of a component that one task compares at most.
 CELL_TEXTS, CELL_SHINGLES = 1000, 2_000_000
 #: Expected number of texts of a split component that all its cells share.
@@ -46,20 +48,28 @@ HUBS = 16
 SIGNATURES = "doc_id long, n_shingles long, set_hash long, set_hash2 long, bands array<long>, signature binary"
 
 
-def minima(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Minima of all universal hashes over the shingles of each text: (texts, HASHES)."""
+def bands_needed(percent: int) -> int:
+    """Bands of which a pair of ``percent`` percent similarity shares one almost surely."""
+    shared = (percent / 100) ** BAND_ROWS
+    needed = math.ceil(math.log(MISSED) / math.log1p(-shared)) if shared < 1 else 1
+    return max(COMPARED // BAND_ROWS, needed)
+
+
+def minima(shingles: np.ndarray, starts: np.ndarray, hashes: int) -> np.ndarray:
+    """Minima of universal hashes over the shingles of each text: (texts, hashes)."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    columns = [np.minimum.reduceat(values * a + b, starts) for a, b in zip(_FACTORS, _SHIFTS)]
+    factors = np.random.default_rng(4).integers(0, 1 << 32, (hashes, 2), np.uint32)
+    columns = [np.minimum.reduceat(values * (a | np.uint32(1)) + b, starts) for a, b in factors]
     return np.stack(columns, axis=1)
 
 
 def band_keys(signatures: np.ndarray) -> np.ndarray:
     """One 64-bit bucket per band of each signature."""
-    bands = signatures.astype(np.uint64).reshape(len(signatures), BANDS, BAND_ROWS)
-    return mixed((bands @ _BAND_FACTORS)[:, :, 0] + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    bands = signatures.astype(np.uint64).reshape(len(signatures), -1, BAND_ROWS)
+    return mixed((bands @ _BAND_FACTORS)[:, :, 0] + np.arange(bands.shape[1], dtype=np.uint64)).view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], hashes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_slices(batch.column("text"))
         ids, done = batch.column("doc_id").to_numpy(zero_copy_only=False), 0
@@ -70,8 +80,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             some = np.flatnonzero(sizes)
             bands, signatures = [None] * len(sizes), [None] * len(sizes)
             if len(some):
-                found = minima(shingles, (ends - sizes)[some])
-                small = ((found ^ (found >> np.uint32(16))) & np.uint32(255)).astype(np.uint8)
+                found = minima(shingles, (ends - sizes)[some], hashes)
+                small = found[:, :COMPARED]
+                small = ((small ^ (small >> np.uint32(16))) & np.uint32(255)).astype(np.uint8)
                 for i, keys, row in zip(some.tolist(), band_keys(found), small):
                     bands[i], signatures[i] = keys, row.tobytes()
             sums = [s.sum(dtype=np.uint64) for s in sets]
@@ -91,9 +102,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Bucket:
     """Representatives of the texts seen in one bucket, and the loose groups they form."""
 
-    def __init__(self, key: int):
-        self.key, self.ids, self.group = key, [], []
-        self.rows = np.empty((4, HASHES), np.uint8)
+    def __init__(self, key: int, linked: int):
+        self.key, self.linked, self.ids, self.group = key, linked, [], []
+        self.rows = np.empty((4, COMPARED), np.uint8)
 
     def add(self, doc_id: int, row: np.ndarray) -> tuple[list[int], bool]:
         """Representatives to link ``doc_id`` with, and whether it becomes one itself.
@@ -105,7 +116,7 @@ class _Bucket:
         equal = np.count_nonzero(self.rows[:count] == row, axis=1) if count else np.empty(0, int)
         if count and equal[best := int(equal.argmax())] >= ALIKE:
             return [self.ids[best]], False
-        near = {self.group[i]: self.ids[i] for i in np.flatnonzero(equal >= LINKED)[::-1].tolist()}
+        near = {self.group[i]: self.ids[i] for i in np.flatnonzero(equal >= self.linked)[::-1].tolist()}
         if near:
             self.group = [doc_id if g in near else g for g in self.group]
         if count == len(self.rows):
@@ -116,8 +127,8 @@ class _Bucket:
         return list(near.values()), True
 
 
-def _link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Loose links within buckets, from rows sorted by bucket and id.
+def _link_buckets(batches: Iterator[pa.RecordBatch], linked: int) -> Iterator[pa.RecordBatch]:
+    """Loose links of at least ``linked`` equal minima within buckets, from rows sorted by bucket and id.
 
     Texts are thus linked with small ids, mostly the same ones in all buckets, and the
     search for components starts from few links that are almost stars.
@@ -142,7 +153,7 @@ def _link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         signatures = batch.column("signature")
         for i in np.flatnonzero(~alone & is_row).tolist():
             if bucket is None or bucket.key != keys[i]:
-                bucket = _Bucket(int(keys[i]))
+                bucket = _Bucket(int(keys[i]), linked)
             near, keep[i] = bucket.add(int(ids[i]), np.frombuffer(signatures[i].as_buffer(), np.uint8))
             links += [(int(ids[i]), other) for other in near]
         yield batch.filter(pa.array(keep))
@@ -158,16 +169,17 @@ def _link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def _loose_links(signatures: DataFrame) -> DataFrame:
+def _loose_links(signatures: DataFrame, percent: int) -> DataFrame:
+    link = partial(_link_buckets, linked=COMPARED * percent // 100 - SLACK)
     rows = signatures.select(
         F.explode("bands").alias("bucket"), "doc_id", "signature", F.lit(None).cast("long").alias("linked")
     )
     schema = rows.schema
-    local = rows.sortWithinPartitions("bucket", "doc_id").mapInArrow(_link_buckets, schema)
+    local = rows.sortWithinPartitions("bucket", "doc_id").mapInArrow(link, schema)
     return (
         local.repartition("bucket")
         .sortWithinPartitions("bucket", "doc_id")
-        .mapInArrow(_link_buckets, schema)
+        .mapInArrow(link, schema)
         .where("linked IS NOT NULL AND doc_id != linked")
         .select(F.col("doc_id").alias("a"), F.col("linked").alias("b"))
         .distinct()
@@ -293,7 +305,7 @@ def _links_across_cells(texts: DataFrame, members: DataFrame, links: DataFrame,
 
 
 def near_duplicates(
-    documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", min_percent: int = 85
+    documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", min_percent: int = 80
 ) -> DataFrame:
     """The near-duplicate component of every document, one row per input row.
 
@@ -309,14 +321,16 @@ def near_duplicates(
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     )
-    signatures = cut_lineage(texts.mapInArrow(_signatures, SIGNATURES))
+    signatures = cut_lineage(
+        texts.mapInArrow(partial(_signatures, hashes=BAND_ROWS * bands_needed(min_percent)), SIGNATURES)
+    )
     same_set = ["n_shingles", "set_hash", "set_hash2"]
     copies = signatures.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
     copies = cut_lineage(copies)
     firsts = copies.select(F.col("first_id").alias("doc_id"), "n_shingles")
     distinct = signatures.join(firsts, ["doc_id", "n_shingles"], "left_semi")
 
-    loose = connected_components(_loose_links(distinct.select("doc_id", "bands", "signature")))
+    loose = connected_components(_loose_links(distinct.select("doc_id", "bands", "signature"), min_percent))
     sized = firsts.join(loose, F.col("doc_id") == F.col("node")).select(
         "doc_id", "n_shingles", F.col("component").alias("part")
     )

@@ -42,7 +42,7 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of near-duplicates of each document, and which document stays."""
-    return near_duplicates(documents(spark, tables_dir))
+    return near_duplicates(documents(spark, tables_dir), min_percent=85)
 
 
 def identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from salesmart.llm import near_duplicates as near
 from salesmart.llm.components import connected_components
 from salesmart.llm.exact_duplicates import combine, exact_duplicates, fingerprint
@@ -103,9 +104,10 @@ def _components(texts, percent):
     return least, {i: len(s) for i, s in sets.items()}
 
 
-def test_near_duplicates_match_all_pairs(documents, rows):
-    least, sizes = _components({row[0]: row[1] for row in rows}, 85)
-    for r in near.near_duplicates(documents).collect():
+@pytest.mark.parametrize("percent", [85, 80, 60])
+def test_near_duplicates_match_all_pairs(documents, rows, percent):
+    least, sizes = _components({row[0]: row[1] for row in rows}, percent)
+    for r in near.near_duplicates(documents, min_percent=percent).collect():
         assert (r.component_id, r.n_shingles, r.kept) == (least[r.doc_id], sizes[r.doc_id], least[r.doc_id] == r.doc_id)
 
 
@@ -119,10 +121,22 @@ def test_a_large_family_of_near_copies_is_split_without_losing_links(spark, monk
             words[rng.randrange(200)] = f"x{rng.randrange(10**6)}"
         texts[i] = " ".join(words)
     least, _ = _components(texts, 85)
-    found = near.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    found = near.near_duplicates(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"), min_percent=85
+    )
     assert {r.doc_id: r.component_id for r in found.collect()} == least
 
 
+def test_texts_that_share_four_fifths_of_their_shingles_are_near_duplicates(spark):
+    words = [f"w{k}" for k in range(104)]
+    revised = [*words[:-10], *(f"x{k}" for k in range(10))]  # shares 90 of 110 shingles
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(revised))], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near.near_duplicates(docs).collect()} == {1: 1, 2: 1}
+    stage = dict(corpus_pipeline.STAGES)["near duplicates"]
+    assert [r.doc_id for r in stage(spark, docs, "").collect()] == [1]
+    assert near.bands_needed(85) < near.bands_needed(80)
+
+
 def test_a_chain_of_revisions_is_one_component_in_any_order():
     revisions = [np.arange(8 * i, 8 * i + 100, dtype=np.uint64) for i in range(12)]  # only neighbours are linked
     rng = random.Random(5)
