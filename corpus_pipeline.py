@@ -51,7 +51,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Repeat or leave out whole documents so that each source has its target share of words."""
     mix = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("mixed_id"))
     copies = mix.agg(F.max("copies").cast("int").alias("mix_copies"))
-    repeated = docs.join(copies, docs["doc_id"] == copies["mixed_id"])
+    repeated = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
     turns = F.explode(F.array_repeat(F.lit(0), copies["mix_copies"])).alias("mix_turn")
     return repeated.select(*(docs[c] for c in docs.columns), turns).drop("mix_turn")
 

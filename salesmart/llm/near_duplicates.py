@@ -45,6 +45,9 @@ CELL_TEXTS, CELL_SHINGLES = 1000, 2_000_000
 #: Expected number of texts of a split component that all its cells share.
 HUBS = 16
 
+#: Stands for a null id, which thus is the smallest: texts without an id are always kept.
+NO_ID = -(1 << 63)
+
 SIGNATURES = "doc_id long, n_shingles long, set_hash long, set_hash2 long, bands array<long>, signature binary"
 
 
@@ -72,9 +75,9 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
 def _signatures(batches: Iterator[pa.RecordBatch], hashes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_slices(batch.column("text"))
-        ids, done = batch.column("doc_id").to_numpy(zero_copy_only=False), 0
+        ids, done = batch.column("doc_id"), 0
         for shingles, sizes in shingle_groups(data, np.array(offsets)):
-            own, done = ids[done : done + len(sizes)], done + len(sizes)
+            own, done = ids.slice(done, len(sizes)), done + len(sizes)
             ends = np.cumsum(sizes)
             sets = [np.unique(shingles[e - n : e]) for e, n in zip(ends.tolist(), sizes.tolist())]
             some = np.flatnonzero(sizes)
@@ -89,7 +92,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], hashes: int) -> Iterator[pa.R
             sums2 = [mixed(s).sum(dtype=np.uint64) for s in sets]
             yield pa.RecordBatch.from_pydict(
                 {
-                    "doc_id": pa.array(own, pa.int64()),
+                    "doc_id": own,
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "set_hash": pa.array(np.array(sums, np.uint64).view(np.int64)),
                     "set_hash2": pa.array(np.array(sums2, np.uint64).view(np.int64)),
@@ -316,10 +319,11 @@ def near_duplicates(
 
     Texts without words, and null texts, have no shingles and are linked with nothing;
     a text of fewer than five words is one shingle.  Rows that share an id are one node
-    of the graph.  Other columns are ignored; an empty table gives an empty result.
+    of the graph, also those whose id is null, the smallest id.  Other columns are ignored; an empty table gives an empty result.
     """
     texts = documents.select(
-        F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
+        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_id"),
+        F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     )
     signatures = cut_lineage(
         texts.mapInArrow(partial(_signatures, hashes=BAND_ROWS * bands_needed(min_percent)), SIGNATURES)
@@ -356,5 +360,8 @@ def near_duplicates(
     )
     component = F.coalesce("component_id", "doc_id")
     return signatures.join(components, same_set, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
+        "n_shingles",
+        F.nullif(component, F.lit(NO_ID)).alias("component_id"),
+        (F.col("doc_id") == component).alias("kept"),
     )

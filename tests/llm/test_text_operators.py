@@ -83,6 +83,21 @@ def test_every_row_has_a_result_and_an_empty_table_has_none(spark, documents, ro
     assert OPERATORS[name](documents.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_rows_without_an_id_have_results(spark, name):
+    text = " ".join(f"w{i}" for i in range(80))
+    docs = spark.createDataFrame([(None, text, "a"), (2, text + " end", "a"), (3, "short", None)], SCHEMA.split(", size")[0])
+    assert {r.doc_id for r in OPERATORS[name](docs).collect()} == {None, 2, 3}
+
+
+def test_the_pipeline_keeps_documents_without_an_id(spark):
+    texts = [" ".join(f"{a}{i}" for i in range(80)) for a in "uvw"]
+    docs = spark.createDataFrame([(None, texts[0], "a"), (2, texts[0] + " end", "a"), (3, texts[1], "a")], "doc_id long, text string, source string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+    assert {r.doc_id for r in docs.collect()} == {None, 3}
+
+
 def _shingles(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
