@@ -99,7 +99,7 @@ SCORED_KINDS = (
     ),
     ScoredKind(
         "secret",
-        re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,128}(?![A-Za-z0-9_-])"),
+        re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}(?![A-Za-z0-9_-])"),
         0.2,
         re.compile(r"token|secret|passw|api.?key|bearer"),
         lambda text: any(c.isdigit() for c in text) and any(c.isalpha() for c in text),
@@ -108,12 +108,23 @@ SCORED_KINDS = (
 
 
 def scored_spans(text: str, kind: ScoredKind) -> Iterator[Span]:
-    for match in kind.pattern.finditer(text):
-        if kind.check(match[0]):
-            start, end = match.span()
-            near = text[max(0, start - CONTEXT) : start] + " " + text[end : end + CONTEXT]
-            if kind.score + 0.4 * bool(kind.words.search(near.lower())) >= REPORTED_SCORE:
-                yield start, end
+    """Matches that pass the check and score enough.
+
+    A match may have taken in words that follow the number, so where the check fails, the
+    match is tried without its last groups.
+    """
+    at = 0
+    while match := kind.pattern.search(text, at):
+        start, end = match.span()
+        while end > start and not kind.check(text[start:end]):
+            end = text.rfind(" ", start, end)
+        if end <= start:
+            at = start + 1  # a number may begin inside the match
+            continue
+        at = end
+        near = text[max(0, start - CONTEXT) : start] + " " + text[end : end + CONTEXT]
+        if kind.score + 0.4 * bool(kind.words.search(near.lower())) >= REPORTED_SCORE:
+            yield start, end
 
 
 def find_personal_data(text: str) -> dict[str, list[Span]]:

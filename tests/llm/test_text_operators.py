@@ -20,7 +20,7 @@ from salesmart.llm.exact_duplicates import combine, exact_duplicates, fingerprin
 from salesmart.llm.license_scan import scan_licenses
 from salesmart.llm.license_texts import known_texts
 from salesmart.llm.packing import pack_documents, plan_sequences
-from salesmart.llm.personal_data import scan_personal_data
+from salesmart.llm.personal_data import find_personal_data, scan_personal_data
 from salesmart.llm.quality_rules import rate_documents
 from salesmart.llm.queries import tokenizer_path
 from salesmart.llm.site_boilerplate import remove_boilerplate
@@ -262,6 +262,22 @@ def test_personal_data_needs_its_checks(spark):
     assert found[3].spans == ""
 
 
+def test_account_numbers_end_before_the_words_after_them():
+    numbers = ["BE68 5390 0754 7034", "BE68539007547034", "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"]
+    for number in numbers:
+        for after in ("", " BIC", " SWIFT", " 12", " ACCOUNT 1234 OF", " and", "."):
+            text = f"REF AB12 CODE {number}{after}"
+            assert [text[a:b] for a, b in find_personal_data(text)["iban"]] == [number], text
+    text = " ".join(numbers)
+    assert [text[a:b] for a, b in find_personal_data(text)["iban"]] == numbers
+
+
+def test_secrets_of_any_length_are_found():
+    for length in (20, 128, 129, 5000):
+        secret = ("a1B2" * length)[:length]  # made up for the test
+        assert find_personal_data(f"token {secret} end")["secret"] == [(6, 6 + length)]
+
+
 def test_licences_are_found_in_any_spelling(spark):
     body = dict(reversed(known_texts()))["MIT"]
     docs = [(1, "Copyright (c) 2020 Someone\n" + body.upper().replace(",", " ")), (2, "text\nlicensed under the apache licence, version 2.0"), (3, "MIT is a place")]
