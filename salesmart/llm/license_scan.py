@@ -14,24 +14,37 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import WORD
 from salesmart.llm.license_texts import known_texts
 
-#: Spellings that licence matching treats as the same word: pattern and replacement.
+#: Spellings that licence matching treats as the same, once words are parted by single spaces.
 SPELLINGS = (
     (r"licence", "license"),
-    (r"sub[ -]license", "sublicense"),
-    (r"non[ -]infringement", "noninfringement"),
+    (r"\bsub license", "sublicense"),
+    (r"\bnon infringement", "noninfringement"),
     (r"merchantibility", "merchantability"),
     (r"organisation", "organization"),
     (r"copyright owner", "copyright holder"),
 )
-COPYRIGHT_LINE = r"(?m)^[\s*#/;-]*(?:copyright|\(c\)|©).*$|^\s*all rights reserved\W*$"
+#: What follows "copyright", or the list item "(c)", where a sentence of a licence goes on in a new line.
+_SENTENCE = (
+    r"able|-like|s?\W+(?:notices?|holders?|owners?|ownership|laws?|lines?|disclaimers?|permission|interests?|licen[sc]es?"
+    r"|statements?|doctrines?|protection|patents?|and|or|on|of|in|for|to|is|are|if|as|resulting|including|also|more|those|then"
+    r"|the\W+(?:software|library|program))\b(?!.*[0-9]{4})|\W+treaty|ed\b(?!.*[0-9]{4})|\W*$(?!\n.*[0-9]{4})"
+)
+_ITEM = (
+    r"\s*(?:you|your|under|representations|the|an?|any|all|each|no|not|such|this|that|it|its|if|in|to|for|by|on|of|and|or"
+    r"|where|when|must|may|use|include|cause|prohibiting|requiring)\b(?!.*[0-9]{4})"
+)
+COPYRIGHT_LINE = (
+    rf"(?m)^[\s*#/;-]*(?:copyright(?!{_SENTENCE})|\(c\)(?!{_ITEM})|©).*$|^\s*all rights reserved\W*$"
+)
 
 
 def text_digest(text: Column) -> Column:
     """SHA-256 of the normal form of ``text``."""
     text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
     for pattern, word in SPELLINGS:
         text = F.regexp_replace(text, pattern, word)
-    return F.sha2(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), 256)
+    return F.sha2(F.trim(text), 256)
 
 
 def scan_licenses(

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -285,6 +286,19 @@ def test_licences_are_found_in_any_spelling(spark):
     assert {r.doc_id: (r.license, r.notices) for r in found} == {1: ("MIT", []), 2: (None, ["Apache-2.0"]), 3: (None, [])}
 
 
+def _wrapped(text, width):
+    """``text`` with its paragraphs filled anew; copyright statements stay lines of their own."""
+    parts = re.split(r"(?im)^(\W*copyright (?:\(c\)|\[).*)$|\n\s*\n", text)
+    return "\n\n".join(p.strip() if re.match(r"(?i)\W*copyright (\(c\)|\[)", p) else textwrap.fill(p, width) for p in parts if p)
+
+
+def test_licences_are_found_at_any_line_width(spark):
+    bodies = {key: text for key, text in known_texts() if len(text) > 500}
+    docs = [(f"{key} {width}", "Copyright The Authors\n" + _wrapped(text, width)) for key, text in bodies.items() for width in range(30, 130, 3)]
+    found = scan_licenses(spark.createDataFrame(docs, "doc_id string, text string")).collect()
+    assert [r.doc_id for r in found if r.license != r.doc_id.split()[0]] == []
+
+
 def test_only_lines_common_on_their_own_site_are_dropped(spark):
     docs = [(i, f"menu\nown text {i}\n\nend", "site") for i in range(20)] + [(99, "menu\nend", None)]
     cleaned = remove_boilerplate(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
