@@ -22,6 +22,7 @@ SPELLINGS = (
     (r"merchantibility", "merchantability"),
     (r"organisation", "organization"),
     (r"copyright owner", "copyright holder"),
+    (r"\bhttps ", "http "),
 )
 #: What follows "copyright", or the list item "(c)", where a sentence of a licence goes on in a new line.
 _SENTENCE = (
@@ -48,17 +49,25 @@ def text_digest(text: Column) -> Column:
 
 
 def scan_licenses(
-    documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    more_texts: DataFrame | None = None,
 ) -> DataFrame:
     """Licences of every document, one row per input row: ``doc_id, license, notices``.
 
     ``license`` is the SPDX id of the licence whose text the whole document is, or null.
     ``notices`` lists the ids whose text or notice is a line of the document, sorted.
+    ``more_texts (license, text)`` adds licences and notices to the known ones.
     Null and empty texts have neither; rows that share an id share their notices; an empty
     table gives an empty result; other columns are ignored.
     """
-    known = documents.sparkSession.createDataFrame(known_texts(), "license string, known string")
-    known = known.select("license", text_digest(F.col("known")).alias("digest")).dropDuplicates(["digest"])
+    known = documents.sparkSession.createDataFrame(known_texts(), "license string, text string")
+    if more_texts is not None:
+        known = known.union(more_texts.select("license", "text"))
+    known = known.select("license", text_digest(F.col("text")).alias("digest"))
+    known = known.where(F.col("digest") != F.sha2(F.lit(""), 256)).dropDuplicates(["digest"])
     known = F.broadcast(known)  # a fixed table of a few hundred rows
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     notices = (

@@ -1,4 +1,10 @@
-"""Texts of short licences, and the notices by which documents refer to licences."""
+"""Texts of licences, and the notices by which documents refer to licences.
+
+Short licences are written here; the long ones are files named after their SPDX ids in the
+folder ``licenses``.
+"""
+
+from importlib import resources
 
 _AS_IS = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
@@ -45,7 +51,10 @@ THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABI
 CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
 DEALINGS IN THE SOFTWARE."""
 
-#: Whole licences by SPDX id, each also with its usual title.
+#: Ends the terms of licences that go on with advice on how to apply them, which copies often leave out.
+_END = "END OF TERMS AND CONDITIONS"
+
+#: Short licences by SPDX id, each also with its usual title.
 _BODIES = {
     "MIT": ("MIT License", _MIT),
     "ISC": (
@@ -88,8 +97,18 @@ _NOTICES = (
 )
 
 
+def _long_texts() -> list[tuple[str, str]]:
+    """(SPDX id, text) of the long licences, with and without what follows their terms."""
+    found = []
+    for file in (resources.files("salesmart.llm") / "licenses").iterdir():
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_END)
+        found += [(file.name.removesuffix(".txt"), part) for part in dict.fromkeys((text, terms, terms + end))]
+    return found
+
+
 def known_texts() -> list[tuple[str, str]]:
     """(SPDX id, text) of every known licence text and notice."""
     bodies = [(key, text) for key, (title, body) in _BODIES.items() for text in (body, f"{title}\n{body}")]
     notices = [(key, n.format(name)) for key, names in _NAMES.items() for name in names for n in _NOTICES]
-    return bodies + notices
+    return bodies + _long_texts() + notices

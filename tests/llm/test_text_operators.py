@@ -289,7 +289,7 @@ def test_licences_are_found_in_any_spelling(spark):
 def _wrapped(text, width):
     """``text`` with its paragraphs filled anew; copyright statements stay lines of their own."""
     parts = re.split(r"(?im)^(\W*copyright (?:\(c\)|\[).*)$|\n\s*\n", text)
-    return "\n\n".join(p.strip() if re.match(r"(?i)\W*copyright (\(c\)|\[)", p) else textwrap.fill(p, width) for p in parts if p)
+    return "\n\n".join(p.strip() if re.match(r"(?i)\W*copyright (\(c\)|\[)", p) else textwrap.fill(p, width, break_long_words=False) for p in parts if p)
 
 
 def test_licences_are_found_at_any_line_width(spark):
@@ -299,6 +299,15 @@ def test_licences_are_found_at_any_line_width(spark):
     assert [r.doc_id for r in found if r.license != r.doc_id.split()[0]] == []
 
 
+def test_long_licences_and_those_of_the_caller_are_found(spark):
+    long = {key: text for key, text in known_texts() if len(text) > 5000}
+    assert set(long) >= {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC-BY-SA-4.0"}
+    docs = [*long.items(), ("own", "Use it\nas you like."), ("none", ""), ("other", "Use it.")]
+    more = spark.createDataFrame([("own", "Use it as you like"), ("blank", " "), ("null", None)], "license string, text string")
+    found = scan_licenses(spark.createDataFrame(docs, "doc_id string, text string"), more_texts=more).collect()
+    assert {r.doc_id: r.license for r in found} == {key: key for key in long} | {"own": "own", "none": None, "other": None}
+
+
 def test_only_lines_common_on_their_own_site_are_dropped(spark):
     docs = [(i, f"menu\nown text {i}\n\nend", "site") for i in range(20)] + [(99, "menu\nend", None)]
     cleaned = remove_boilerplate(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
