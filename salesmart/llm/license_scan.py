@@ -17,12 +17,12 @@ from salesmart.llm.license_texts import known_texts
 #: Spellings that licence matching treats as the same, once words are parted by single spaces.
 SPELLINGS = (
     (r"licence", "license"),
-    (r"\bsub license", "sublicense"),
-    (r"\bnon infringement", "noninfringement"),
+    (r"sub license", "sublicense"),
+    (r"non infringement", "noninfringement"),
     (r"merchantibility", "merchantability"),
     (r"organisation", "organization"),
     (r"copyright owner", "copyright holder"),
-    (r"\bhttps ", "http "),
+    (r"https ", "http "),
 )
 #: What follows "copyright", or the list item "(c)", where a sentence of a licence goes on in a new line.
 _SENTENCE = (
