@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesmart.llm.clustering import cluster_vectors
 from salesmart.llm.common import read_text_table
 from salesmart.llm.exact_duplicates import exact_duplicates
 from salesmart.llm.license_scan import scan_licenses
@@ -17,6 +19,7 @@ from salesmart.llm.site_boilerplate import remove_boilerplate
 from salesmart.llm.source_mixing import mix_sources
 from salesmart.llm.token_counts import count_tokens
 from salesmart.llm.warc_archive import archive_pages, read_archived_pages
+from salesmart.llm.whitening import whiten
 from salesmart.sources.store import run_folder
 
 
@@ -79,3 +82,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines that their source repeats."""
     return remove_boilerplate(documents(spark, tables_dir))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight whitened components of each embedding; a deviation that exceeds 64 bits is null."""
+    whitened = whiten(read_text_table(spark, tables_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of each embedding among 40, and its squared distance to the centroid."""
+    return cluster_vectors(read_text_table(spark, tables_dir, "embeddings"))
