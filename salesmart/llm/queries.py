@@ -15,6 +15,7 @@ from salesmart.llm.near_duplicates import near_duplicates
 from salesmart.llm.packing import pack_documents
 from salesmart.llm.personal_data import scan_personal_data
 from salesmart.llm.quality_rules import rate_documents
+from salesmart.llm.repeated_passages import remove_repeated_passages
 from salesmart.llm.site_boilerplate import remove_boilerplate
 from salesmart.llm.source_mixing import mix_sources
 from salesmart.llm.token_counts import count_tokens
@@ -84,6 +85,12 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
     return remove_boilerplate(documents(spark, tables_dir))
 
 
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest of each document without passages of 50 words that an earlier one has."""
+    kept = remove_repeated_passages(documents(spark, tables_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text"), 256).alias("kept_sha256"))
+
+
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight whitened components of each embedding; a deviation that exceeds 64 bits is null."""
     whitened = whiten(read_text_table(spark, tables_dir, "embeddings"))
