@@ -39,18 +39,25 @@ SPACE = re.compile(rb"[\x20\x09-\x0D]")
 ANCHOR_WORDS = 8
 #: Different passages around one anchor that go to a shard at most.
 SHARD_PASSAGES = 10_000
-#: Words after which a shard is searched.
-SHARD_WORDS = 1 << 20
+#: Size of the passages after which a shard is searched.
+SHARD_BYTES = 1 << 22
 WORD_BYTES = 8
 
 _PLACES = np.random.default_rng(22).integers(1, 1 << 63, ANCHOR_WORDS, np.uint64) | np.uint64(1)
 _KEY = ["doc_id", "text_hash"]
 
 
-def word_hashes(text: bytes) -> np.ndarray:
+def _hashed(words: list[bytes]) -> np.ndarray:
     """One 64-bit hash per word; none is END."""
-    parts = [np.fromiter(map(xxh3_64_intdigest, part.split()), np.uint64) for part in slices(text, SPACE)]
-    return np.maximum(np.concatenate(parts), np.uint64(END + 1))
+    return np.maximum(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)), np.uint64(END + 1))
+
+
+def _words(text: bytes) -> list[bytes]:
+    return [word for part in slices(text, SPACE) for word in part.split()]
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    return np.concatenate([_hashed(part.split()) for part in slices(text, SPACE)])
 
 
 def anchored_passages(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,27 +121,26 @@ def _anchors(window: int):
     return run
 
 
-def _requested(batch: pa.RecordBatch, window: int) -> Iterator[tuple[int, dict, memoryview]]:
-    """Each requested passage of a batch of texts: row of the text, request, word hashes as bytes."""
+def _requested(batch: pa.RecordBatch, window: int) -> Iterator[tuple[int, dict, list[bytes]]]:
+    """Each requested passage of a batch of texts: row of the text, request, words."""
     for row, (text, requests) in enumerate(zip(_texts(batch), batch.column("requests").to_pylist())):
-        data = memoryview(word_hashes(text).tobytes())
+        words = _words(text)
         for wanted in requests:
-            start, end = wanted["start"], wanted["start"] + wanted["windows"] + window - 1
-            yield row, wanted, data[start * WORD_BYTES : end * WORD_BYTES]
+            yield row, wanted, words[wanted["start"] : wanted["start"] + wanted["windows"] + window - 1]
 
 
-def _passage_words(window: int):
+def _passage_texts(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(_requested(batch, window))
+            found = [(row, wanted, b" ".join(words)) for row, wanted, words in _requested(batch, window)]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([wanted["anchor"] for _, wanted, _ in found], pa.int64()),
                     pa.array([wanted["passage"] for _, wanted, _ in found], pa.int64()),
                     batch.column("doc_id").take(pa.array([row for row, _, _ in found], pa.int64())),
-                    pa.array([words.tobytes() for _, _, words in found], pa.binary()),
+                    pa.array([text for _, _, text in found], pa.binary()),
                 ],
-                names=["anchor", "passage", "doc_id", "words"],
+                names=["anchor", "passage", "doc_id", "text"],
             )
 
     return run
@@ -142,13 +148,15 @@ def _passage_words(window: int):
 
 def _window_hashes(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = window * WORD_BYTES
         for batch in batches:
             rows, starts, hashes = [], [], []
             for row, wanted, words in _requested(batch, window):
+                data = memoryview(_hashed(words).tobytes())
                 rows += [row] * wanted["windows"]
                 starts += range(wanted["start"], wanted["start"] + wanted["windows"])
-                hashes += [xxh3_64_intdigest(words[i : i + size]) for i in range(0, len(words) - size + 1, WORD_BYTES)]
+                hashes += [
+                    xxh3_64_intdigest(data[i * WORD_BYTES : (i + window) * WORD_BYTES]) for i in range(wanted["windows"])
+                ]
             own = batch.select(_KEY).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*own.columns, pa.array(starts, pa.int32()), _signed(hashes)], names=[*_KEY, "start", "window"]
@@ -159,9 +167,8 @@ def _window_hashes(window: int):
 
 def _search_shard(passages: list[tuple[int, int, int, bytes]], window: int) -> pa.RecordBatch:
     """Runs of windows of each passage with the same first document."""
-    lengths = np.array([len(words) // WORD_BYTES + 1 for *_, words in passages])
-    end = END.to_bytes(WORD_BYTES, "little")
-    words = np.frombuffer(b"".join(part for *_, own in passages for part in (own, end)), np.uint64)
+    parts = [np.append(word_hashes(text), np.uint64(END)) for *_, text in passages]
+    lengths, words = np.array([len(part) for part in parts]), np.concatenate(parts)
     owner = np.repeat(np.arange(len(passages)), lengths)
     documents = np.array([doc_id for _, _, doc_id, _ in passages], np.int64)
     ends = np.cumsum(lengths) - 1
@@ -190,12 +197,12 @@ def _search(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, size = [], 0
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "passage", "doc_id", "words"))):
-                if size >= SHARD_WORDS and row[0] != shard[-1][0]:
+            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "passage", "doc_id", "text"))):
+                if size >= SHARD_BYTES and row[0] != shard[-1][0]:
                     yield _search_shard(shard, window)
                     shard, size = [], 0
                 shard.append(row)
-                size += len(row[3]) // WORD_BYTES + 1
+                size += len(row[3])
         if shard:
             yield _search_shard(shard, window)
 
@@ -206,7 +213,7 @@ def _kept_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, totals, removed = [], [], []
         for text, repeated in zip(_texts(batch), batch.column("repeated").to_pylist()):
-            words = [word for part in slices(text, SPACE) for word in part.split()]
+            words = _words(text)
             keep = np.ones(len(words), bool)
             for passage in repeated or ():
                 keep[passage["start"] : passage["end"]] = False
@@ -250,10 +257,9 @@ def remove_repeated_passages(
         F.col(id_column).cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash")
     )
     known = texts.where("doc_id IS NOT NULL")
-    anchored = cut_lineage(
-        known.mapInArrow(
-            _anchors(window), "doc_id long, text_hash long, start int, windows int, anchor long, passage long"
-        )
+    # Read twice: finding the anchors again costs less than storing those of all documents.
+    anchored = known.mapInArrow(
+        _anchors(window), "doc_id long, text_hash long, start int, windows int, anchor long, passage long"
     )
     ends = anchored.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = cut_lineage(anchored.join(small_side(ends.where("first < last").select("anchor")), "anchor"))
@@ -267,7 +273,7 @@ def remove_repeated_passages(
     )
     searched = (
         _ask(known, sources)
-        .mapInArrow(_passage_words(window), "anchor long, passage long, doc_id long, words binary")
+        .mapInArrow(_passage_texts(window), "anchor long, passage long, doc_id long, text binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_search(window), "anchor long, passage long, skipped int, found int, earliest long")
