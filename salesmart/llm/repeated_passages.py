@@ -44,6 +44,7 @@ SHARD_BYTES = 1 << 22
 WORD_BYTES = 8
 
 _PLACES = np.random.default_rng(22).integers(1, 1 << 63, ANCHOR_WORDS, np.uint64) | np.uint64(1)
+#: A short hash is enough, as it only tells texts with the same id apart.
 _KEY = ["doc_id", "text_hash"]
 
 
@@ -254,12 +255,12 @@ def remove_repeated_passages(
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = documents.select(
-        F.col(id_column).cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash")
+        F.col(id_column).cast("long").alias("doc_id"), text.alias("text"), F.hash(text).alias("text_hash")
     )
     known = texts.where("doc_id IS NOT NULL")
     # Read twice: finding the anchors again costs less than storing those of all documents.
     anchored = known.mapInArrow(
-        _anchors(window), "doc_id long, text_hash long, start int, windows int, anchor long, passage long"
+        _anchors(window), "doc_id long, text_hash int, start int, windows int, anchor long, passage long"
     )
     ends = anchored.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = cut_lineage(anchored.join(small_side(ends.where("first < last").select("anchor")), "anchor"))
@@ -287,7 +288,7 @@ def remove_repeated_passages(
     if not crowded.isEmpty():
         windows = cut_lineage(
             _ask(known, shared.join(crowded, "anchor", "left_semi")).mapInArrow(
-                _window_hashes(window), "doc_id long, text_hash long, start int, window long"
+                _window_hashes(window), "doc_id long, text_hash int, start int, window long"
             )
         )
         firsts = windows.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last"))
