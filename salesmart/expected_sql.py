@@ -29,6 +29,8 @@ def parameters() -> dict:
         "n": jobs.NTH,
         "k": jobs.TOP_K,
         "rate": jobs.RATE,
+        "max_speed": jobs.MAX_SPEED,
+        "factor": jobs.OVERSIZED_FACTOR,
     }
 
 

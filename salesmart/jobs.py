@@ -20,8 +20,19 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import sale_date
 from salesmart.functions.tax import DEFAULT_RATE
-from salesmart.operators import cards, customers, products, quality, sales, transactions, updates
-from salesmart.plans import daily_totals, fact_table, marts
+from salesmart.operators import (
+    buyers,
+    cards,
+    customers,
+    merchants,
+    products,
+    quality,
+    restatement,
+    sales,
+    transactions,
+    updates,
+)
+from salesmart.plans import daily_totals, fact_table, marts, published
 from salesmart.sources import (
     read_companies,
     read_products,
@@ -49,6 +60,8 @@ MIN_SPEND = 500
 NTH = 3
 TOP_K = 5
 RATE = DEFAULT_RATE
+MAX_SPEED = cards.AIRLINER_SPEED
+OVERSIZED_FACTOR = 100
 
 
 # -- reports on the source tables ------------------------------------------------
@@ -135,6 +148,51 @@ def unmatched_basket_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_table(items, f"{folder}/unmatched_basket_items")
 
 
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The products most often bought in the same basket with each product."""
+    return products.bought_together(read_transactions(spark, tables_dir), read_products(spark, tables_dir), TOP_K)
+
+
+def impossible_card_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive payments of a card that no airliner can connect."""
+    return cards.impossible_card_travel(read_transactions(spark, tables_dir), MAX_SPEED)
+
+
+def merge_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One cleaned row per buyer, stored as ``buyers`` for reports to join."""
+    folder = run_folder(spark, "merge_buyers")
+    return replace_table(buyers.merge_buyers(read_users(spark, tables_dir)), f"{folder}/buyers")
+
+
+def sales_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose approved sales change once the pending updates are merged."""
+    return restatement.sales_restatement(
+        read_transactions(spark, tables_dir), read_transaction_updates(spark, tables_dir)
+    )
+
+
+def sales_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved sales per day as they were known on any past day."""
+    return restatement.sales_as_known(
+        read_transactions(spark, tables_dir), read_transaction_updates(spark, tables_dir)
+    )
+
+
+def buyer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers of each starting month who come back in later months."""
+    return buyers.buyer_retention(read_transactions(spark, tables_dir))
+
+
+def buyer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of each buyer by last purchase, number of purchases and spending."""
+    return buyers.buyer_scores(read_transactions(spark, tables_dir))
+
+
+def oversized_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved payments far above the median of their merchant."""
+    return merchants.oversized_payments(read_transactions(spark, tables_dir), OVERSIZED_FACTOR)
+
+
 # -- stored tables -----------------------------------------------------------------
 
 
@@ -263,6 +321,27 @@ def build_sales_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def publish_sales_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the sales tables and the tax function under catalog names; describe every column."""
+    return published.publish_sales_marts(
+        read_transactions(spark, tables_dir),
+        read_products(spark, tables_dir),
+        run_folder(spark, "publish_sales_marts"),
+        now=NOW,
+        seed=SEED,
+        max_days=MAX_DAYS,
+        rate=RATE,
+    )
+
+
+def merchant_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different buyers per merchant and month, quarter and year, from stored daily summaries."""
+    path = f"{run_folder(spark, 'merchant_reach')}/daily_buyers"
+    return merchants.merchant_reach(
+        replace_table(merchants.daily_buyer_summaries(read_transactions(spark, tables_dir)), path)
+    )
+
+
 # -- streaming -----------------------------------------------------------------------
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.basket import basket_item_id
@@ -132,3 +132,49 @@ def unmatched_elements(items: DataFrame, products: DataFrame, item_id: str = "_i
     keyed = items.select("*", key.alias("_key"), parsed.alias("_parsed"))
     named = F.col("_parsed") & (F.col("_key") == F.col("product_id"))
     return keyed.join(products.select("product_id"), named, "left_anti").drop("_key", "_parsed")
+
+
+def bought_together(transactions: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """For every product, the ``k`` products most often in the same approved basket.
+
+    ``baskets`` counts the payments that hold both; ties go to the smaller companion id.  A
+    product that is listed twice counts once, as does a payment that was delivered twice.
+
+    Baskets are joined with themselves on the payment, each pair once.  Adaptive execution
+    splits the join where a basket is very wide, and pairs are counted before the shuffle
+    that brings the companions of a product together.
+    """
+    items = (
+        approved(transactions)
+        .select("transaction_id", F.explode("product_ids").alias("_item"))
+        .select("transaction_id", basket_item_id(F.col("_item")).alias("product_id"))
+        .where("product_id IS NOT NULL")
+        .distinct()
+    )
+    catalogue = products.select("product_id", F.col("name").alias("product_name"))
+    known = items.join(catalogue.select("product_id"), "product_id", "left_semi")
+    pairs = (
+        known.alias("a")
+        .join(known.alias("b"), F.expr("a.transaction_id = b.transaction_id AND a.product_id < b.product_id"))
+        .groupBy(F.col("a.product_id").alias("low"), F.col("b.product_id").alias("high"))
+        .agg(F.count("*").alias("baskets"))
+    )
+    sides = F.array(
+        F.struct(F.col("low").alias("product_id"), F.col("high").alias("companion_id")),
+        F.struct(F.col("high").alias("product_id"), F.col("low").alias("companion_id")),
+    )
+    order = Window.partitionBy("product_id").orderBy(F.desc("baskets"), "companion_id")
+    best = (
+        pairs.select(F.explode(sides).alias("_side"), "baskets")
+        .select("_side.*", "baskets")
+        .withColumn("position", F.row_number().over(order))
+        .where(F.col("position") <= k)
+    )
+    companions = catalogue.select(
+        F.col("product_id").alias("companion_id"), F.col("product_name").alias("companion_name")
+    )
+    return (
+        best.join(catalogue, "product_id")
+        .join(companions, "companion_id")
+        .select("product_id", "product_name", "companion_id", "companion_name", "position", "baskets")
+    )

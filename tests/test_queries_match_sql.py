@@ -25,6 +25,9 @@ ORDERED = {
     "merchant_daily_sales": lambda r: (r[0] is not None, r[0], -(r[5] or 0) if r[5] is not None else 1, r[1] is not None, r[1]),
 }
 
+#: Queries with computed distances, whose last digits depend on the mathematical library.
+ROUNDED = {"impossible_card_travel"}
+
 
 def _norm(v):
     if isinstance(v, list):
@@ -47,6 +50,10 @@ def _check(spark, tables_dir, name):
     df = getattr(jobs, name)(spark, tables_dir)
     rows = [tuple(_norm(x) for x in r) for r in df.collect()]
     cols, expected = _duckdb(tables_dir, name)
+    if name in ROUNDED:
+        rows, expected = (
+            [tuple(float(f"{x:.9g}") if isinstance(x, float) else x for x in r) for r in side] for side in (rows, expected)
+        )
     assert df.columns == cols
     assert Counter(rows) == Counter(expected)
     if name in ORDERED:
