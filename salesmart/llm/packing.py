@@ -17,6 +17,8 @@ import zlib
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.common import BUCKET_ROWS, running_totals
 from salesmart.llm.exact_duplicates import text_slices
-from salesmart.llm.tokenizing import broadcast_tokenizer, encode, kept_results, slices
+from salesmart.llm.tokenizing import broadcast_tokenizer, encode, kept_results, looked_up
 from salesmart.sources.store import cut_lineage
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -103,15 +105,12 @@ def _tokenized_pieces(definition, capacity: int):
 
         kept = kept_results("ids", definition.value, encoded)
 
-        def ids_of(part: bytes) -> bytes:
-            words = part.split()
-            return b"".join(map(kept.known(words).__getitem__, words))
-
         for batch in batches:
             data, at = text_slices(batch.column("text"))
-            rows = []
-            for doc_id, start, end in zip(batch.column("doc_id").to_pylist(), at, at[1:]):
-                ids = b"".join(map(ids_of, slices(data[start:end].tobytes(), SPACE))) + END
+            texts = (data[start:end].tobytes() for start, end in zip(at, at[1:]))
+            doc_ids, rows = batch.column("doc_id").to_pylist(), []
+            for row, parts in groupby(looked_up(texts, SPACE, bytes.split, kept.of), itemgetter(0)):
+                ids, doc_id = b"".join(b"".join(found) for _, found in parts) + END, doc_ids[row]
                 for piece, first in enumerate(range(0, len(ids), step)):
                     own = ids[first : first + step]
                     rows.append((doc_id, piece, first // ID_BYTES, len(own) // ID_BYTES, zlib.crc32(own)))

@@ -23,6 +23,8 @@ SYMBOLS = "[#*$%&|<>]+"
 
 #: Distinct repeated windows up to which a window is looked up in a plain list.
 FEW_REPEATS = 64
+#: Documents that the common failure rate is worth at most against those of a host.
+MOST_WEIGHT = 1000.0
 
 
 def _neighbours_equal(sorted_items: Column, key=lambda x: x) -> Column:
@@ -89,22 +91,42 @@ def text_statistics(text: Column) -> Column:
     )
 
 
+def prior_of_rates(hosts: int, documents: float, squares: float, failures: int, spread: float) -> tuple[float, float]:
+    """Mean and weight in documents of the beta distribution of the hosts' failure rates.
+
+    ``squares`` is the sum of the squared numbers of documents, and ``spread`` that of
+    failures * failures / documents.
+    """
+    mean = (failures or 0) / (documents or 1)
+    chance = mean * (1 - mean)
+    room = chance * (documents - squares / documents - (hosts - 1)) if hosts else 0
+    if room <= 0:  # a single host, one document each, or all alike
+        return mean, MOST_WEIGHT
+    alike = (spread - documents * mean * mean - chance * (hosts - 1)) / room
+    return mean, min(MOST_WEIGHT, max(1.0, 1 / alike - 1)) if alike > 0 else MOST_WEIGHT
+
+
 def host_verdicts(rated: DataFrame, host: str, failed: str, max_failure_rate: float) -> DataFrame:
     """One row per host (null is a host): documents, failures, shrunk rate and ``host_kept``.
 
-    The prior's mean and weight come from the mean and variance of the hosts' rates
-    (method of moments).  Hosts that do not differ give no usable variance; their
-    rates are then shrunk by a prior worth ``1000`` documents.
+    The prior is fitted by the moments of a beta-binomial: its mean is the common failure
+    rate, and its weight grows the less hosts differ beyond what chance does to hosts with so
+    few documents.  Where they do not differ at all, it is worth ``MOST_WEIGHT`` documents.
     """
     hosts = cut_lineage(
         rated.groupBy(F.col(host).alias("host")).agg(
             F.count("*").alias("host_documents"), F.sum(F.col(failed).cast("long")).alias("host_failures")
         )
     )
-    rate = F.col("host_failures") / F.col("host_documents")
-    mean, variance = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean, variance = mean or 0.0, variance or 0.0
-    weight = min(1000.0, max(1.0, mean * (1 - mean) / variance - 1)) if variance > 0 else 1000.0
+    n, failures = F.col("host_documents").cast("double"), F.col("host_failures")
+    totals = hosts.agg(
+        F.count("*").alias("hosts"),
+        F.sum(n).alias("documents"),
+        F.sum(n * n).alias("squares"),
+        F.sum(failures).alias("failures"),
+        F.sum(failures * failures / n).alias("spread"),
+    ).first()
+    mean, weight = prior_of_rates(**totals.asDict())
     shrunk = (F.col("host_failures") + F.lit(mean * weight)) / (F.col("host_documents") + F.lit(weight))
     return hosts.withColumn("host_failure_rate", shrunk).withColumn("host_kept", shrunk <= max_failure_rate)
 

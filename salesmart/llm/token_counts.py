@@ -7,6 +7,7 @@ meets it and kept there.
 
 Frequent pieces are found in a pass over all texts.  Each task counts in bounded memory
 and reports only its most frequent pieces, so what is shuffled is a short list per task.
+Very long pieces, as in text without spaces, are encoded where they are and never stored.
 The table decides how much is looked up, never the result.
 """
 
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.tokenizing import broadcast_tokenizer, encode, kept_results, slices
+from salesmart.llm.tokenizing import KEPT_LENGTH, broadcast_tokenizer, encode, kept_results, looked_up, slices
 
 #: White space as in Unicode's White_Space property, which split patterns call \s.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -34,7 +35,7 @@ def _count_pieces(reported: int):
         for batch in batches:
             for text in batch.column("text"):
                 for part in slices(text.as_py(), BOUNDARY):
-                    counts.update(PIECE.findall(part))
+                    counts.update([piece for piece in PIECE.findall(part) if len(piece) <= KEPT_LENGTH])
                 if len(counts) > 64 * reported:
                     counts = Counter(dict(counts.most_common(16 * reported)))
         pieces, numbers = zip(*top) if (top := counts.most_common(reported)) else ((), ())
@@ -57,16 +58,15 @@ def _count_tokens(definition, frequent):
         common = frequent.value
         kept = kept_results("lengths", definition.value, lambda new: map(len, encode(definition.value, new)))
 
-        def count(part: str) -> int:
-            pieces = PIECE.findall(part)
-            rare = kept.known(pieces, common)
-            return sum([common.get(p) or rare[p] for p in pieces])
+        def results(pieces: set[str]) -> dict[str, int]:
+            found = {piece: common[piece] for piece in pieces if piece in common}
+            return found | kept.of(pieces.difference(found))
 
         for batch in batches:
-            sizes, counts = [], []
-            for text in batch.column("text"):
-                sizes.append(text.as_buffer().size)
-                counts.append(sum(map(count, slices(text.as_py(), BOUNDARY))))
+            texts = batch.column("text")
+            sizes, counts = [text.as_buffer().size for text in texts], [0] * len(texts)
+            for row, lengths in looked_up((text.as_py() for text in texts), BOUNDARY, PIECE.findall, results):
+                counts[row] += sum(lengths)
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch.column("doc_id"),

@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 
 #: New results after which a worker forgets those it has not used since the last time.
 KEPT_WORDS = 400_000
+#: Length of a word whose result is kept at most.  Text without spaces has words as long as a page.
+KEPT_LENGTH = 64
 #: Characters of a long text that are split into words at a time.
 SLICE = 1 << 20
 
@@ -57,19 +59,23 @@ class KeptResults:
         """``result_of`` gives the results of a list of words."""
         self.result_of, self.recent, self.older = result_of, {}, {}
 
-    def known(self, words: Iterable, elsewhere: dict | tuple = ()) -> dict:
-        """Results of all ``words`` (and others), but for those that ``elsewhere`` has."""
+    def of(self, words: set) -> dict:
+        """The results of ``words``.  Those of very long words are not kept."""
         if len(self.recent) > KEPT_WORDS:
             self.recent, self.older = {}, self.recent
-        missing = set(words).difference(self.recent, elsewhere)
+        found = {word: self.recent[word] for word in words if word in self.recent}
+        missing = words.difference(found)
         if self.older:
-            again = [word for word in missing if word in self.older]
-            self.recent.update((word, self.older[word]) for word in again)
+            again = {word: self.older[word] for word in missing if word in self.older}
+            self.recent.update(again)
+            found.update(again)
             missing.difference_update(again)
         if missing:
-            new = list(missing)
-            self.recent.update(zip(new, self.result_of(new)))
-        return self.recent
+            words = list(missing)
+            new = dict(zip(words, self.result_of(words)))
+            self.recent.update((word, result) for word, result in new.items() if len(word) <= KEPT_LENGTH)
+            found.update(new)
+        return found
 
 
 def kept_results(purpose: str, definition: str, result_of) -> KeptResults:
@@ -89,3 +95,27 @@ def slices(text, boundary: re.Pattern) -> Iterator:
         yield text[at : found.start()]
         at = found.start()
     yield text[at:] if at else text
+
+
+def looked_up(texts: Iterable, boundary: re.Pattern, split, results_of) -> Iterator[tuple[int, list]]:
+    """The results of the words of ``texts``, as (number of the text, results) in order.
+
+    Texts are taken together up to about SLICE characters, so a word that they share is
+    looked for once.  A longer text gives several parts, cut where ``boundary`` matches.
+    ``results_of`` gives a dict for a set of words.
+    """
+    group, size = [], 0
+
+    def results() -> Iterator[tuple[int, list]]:
+        known = results_of(set().union(*(words for _, words in group)))
+        for number, words in group:
+            yield number, list(map(known.__getitem__, words))
+
+    for number, text in enumerate(texts):
+        for part in slices(text, boundary):
+            group.append((number, split(part)))
+            size += len(part)
+            if size >= SLICE:
+                yield from results()
+                group, size = [], 0
+    yield from results()
