@@ -20,40 +20,53 @@ from salesmart.llm.source_mixing import mix_sources
 from salesmart.sources.store import replace_table, run_folder
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``rejected``; only ids are compared, so other columns may be anything."""
-    ids = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key that is never null and tells texts apart that share an id, and its name."""
+    name = "document_key"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.xxhash64("doc_id", "text")), name
+
+
+def _select(docs: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` whose key is (``left_semi``) or is not (``left_anti``) in the one column of ``keys``."""
+    return docs.join(keys.toDF(key).distinct(), key, how).select(*docs.columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject, by themselves or with their source."""
-    return _without(docs, rate_documents(docs).where("NOT kept"))
+    keyed, key = _keyed(docs)
+    rejected = rate_documents(keyed, id_column=key).where("NOT kept").select("doc_id")
+    return _select(keyed, key, rejected, "left_anti").drop(key)
 
 
 def drop_identical_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of identical texts; rows repeated as a whole are kept once."""
-    groups = exact_duplicates(docs)
-    once = _without(docs, groups.where("NOT kept"))
+    keyed, key = _keyed(docs)
+    groups = exact_duplicates(keyed, id_column=key)
+    once = _select(keyed, key, groups.where("NOT kept").select("doc_id"), "left_anti")
     repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return once
-    several = once.join(repeated.withColumnRenamed("doc_id", "several"), F.col("doc_id") == F.col("several"), "left_semi")
-    return _without(once, repeated).union(several.dropDuplicates(["doc_id", "text"]))
+    if not repeated.isEmpty():
+        several = _select(once, key, repeated, "left_semi").dropDuplicates([key])
+        once = _select(once, key, repeated, "left_anti").union(several)
+    return once.drop(key)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    keyed, key = _keyed(docs)
+    rejected = near_duplicates(keyed, id_column=key).where("NOT kept").select("doc_id")
+    return _select(keyed, key, rejected, "left_anti").drop(key)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that each source has its target share of words."""
-    mix = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("mixed_id"))
-    copies = mix.agg(F.max("copies").cast("int").alias("mix_copies"))
-    repeated = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
-    turns = F.explode(F.array_repeat(F.lit(0), copies["mix_copies"])).alias("mix_turn")
-    return repeated.select(*(docs[c] for c in docs.columns), turns).drop("mix_turn")
+    keyed, key = _keyed(docs)
+    mix = mix_sources(keyed, id_column=key).where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int"))
+    copies = f"{key}_copies"
+    repeated = keyed.join(mix.toDF(key, copies), key)
+    turns = F.explode(F.array_repeat(F.lit(0), F.col(copies))).alias(copies)
+    return repeated.select(*docs.columns, turns).drop(copies)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
