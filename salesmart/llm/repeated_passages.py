@@ -33,7 +33,7 @@ from salesmart.llm.exact_duplicates import text_slices
 from salesmart.llm.shingles import mixed
 from salesmart.llm.suffix_index import END, NO_OWNER, PassageIndex
 from salesmart.llm.tokenizing import slices
-from salesmart.sources.store import cut_lineage
+from salesmart.sources.store import cut_lineage, replace_table, run_folder
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 ANCHOR_WORDS = 8
@@ -253,7 +253,7 @@ def remove_repeated_passages(
     with each other; repeated rows give repeated results, and an empty table an empty one.
     Other columns are ignored.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
+    spark, text = documents.sparkSession, F.coalesce(F.col(text_column), F.lit(""))
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), text.alias("text"), F.hash(text).alias("text_hash")
     )
@@ -263,7 +263,9 @@ def remove_repeated_passages(
         _anchors(window), "doc_id long, text_hash int, start int, windows int, anchor long, passage long"
     )
     ends = anchored.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = cut_lineage(anchored.join(small_side(ends.where("first < last").select("anchor")), "anchor"))
+    several = small_side(ends.where("first < last").select("anchor"))
+    # The largest table in between; as Parquet it takes a third of a checkpoint.
+    shared = replace_table(anchored.join(several, "anchor"), f"{run_folder(spark, 'repeated_passages')}/shared")
     distinct = cut_lineage(shared.groupBy("anchor", "passage").agg(F.min("doc_id").alias("first")))
     crowded = small_side(distinct.groupBy("anchor").count().where(F.col("count") > SHARD_PASSAGES).select("anchor"))
 
