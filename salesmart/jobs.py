@@ -42,7 +42,8 @@ from salesmart.sources import (
     stream_table,
 )
 from salesmart.sources.schemas import TRANSACTION_COLUMNS
-from salesmart.sources.store import path_exists, replace_table, run_folder
+from salesmart.sources.store import is_complete, path_exists, replace_table, run_folder
+from salesmart.streaming.card_sessions import read_card_sessions, start_card_sessions_stream
 from salesmart.streaming.daily_sales import read_streamed_totals, start_daily_sales_stream
 from salesmart.streaming.fact_table import read_streamed_fact_table, start_fact_table_stream
 from salesmart.streaming.lines import read_streamed_lines, start_lines_with_tax_stream
@@ -281,6 +282,19 @@ def incremental_sales_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def refresh_sales_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge pending updates into the stored sales tables; one row per table with what changed."""
+    root = run_folder(spark, "refresh_sales_marts")
+    fact_path, totals_path, lines_path = (f"{root}/{name}" for name in marts.MART_TABLES[1:])
+    catalogue = read_products(spark, tables_dir)
+    if not is_complete(spark, totals_path):  # else the stored tables are refreshed
+        tx = transactions.dedupe_transactions(read_transactions(spark, tables_dir))
+        fact = fact_table.write_fact_table(tx, fact_path)
+        marts.store_dated_lines(fact, catalogue, lines_path, RATE)
+        daily_totals.materialize_daily_sales(fact, totals_path)
+    return marts.refresh_sales_marts(spark, read_transaction_updates(spark, tables_dir), catalogue, root, RATE)
+
+
 def transaction_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product-line table of approved payments, stored as ``dim_transactions_flat``."""
     folder = run_folder(spark, "transaction_lines")
@@ -394,3 +408,11 @@ def stream_apply_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     _run(query)
     return fact_table.read_fact_table(spark, fact_path).select(*TRANSACTION_COLUMNS)
+
+
+def stream_card_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of payment attempts per card, kept current by a stream of transactions."""
+    folder = run_folder(spark, "stream_card_sessions")
+    target = f"{folder}/card_sessions"
+    _run(start_card_sessions_stream(stream_table(spark, tables_dir, "transactions_clean"), target, f"{folder}/_checkpoint"))
+    return read_card_sessions(spark, target)

@@ -15,10 +15,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType
 
 from salesmart.functions.dates import as_date, sale_date, utc_today
 from salesmart.operators.updates import latest_versions
@@ -30,14 +31,11 @@ from salesmart.sources.schemas import (
     TRANSACTION_COLUMNS,
 )
 from salesmart.sources.store import cut_lineage, is_complete
+from salesmart.sources.tables import TASK_BYTES
 
 _CLUSTER_KEYS = [FACT_DATE, "business_id", "transaction_id"]
 
 
-#: Input of one write task; Parquet input grows several times in memory.
-TASK_BYTES = 256 << 20
-
-
 def input_bytes(rows: DataFrame) -> int:
     """Bytes of the files that ``rows`` is computed from; 0 if it reads none."""
     spark = rows.sparkSession
@@ -136,15 +134,16 @@ def recent_transactions_pruned(
     )
 
 
-def _empty_partitions(spark: SparkSession, path: str, dates: list) -> None:
+def empty_partitions(spark: SparkSession, path: str, dates: list, schema: StructType = FACT_STORED) -> None:
     """Replace the listed day partitions with nothing, through Spark's static overwrite."""
     if not dates:
         return
     view = f"fact_{uuid.uuid4().hex}"
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} USING parquet OPTIONS (path '{path}')")
     nothing = ", ".join(
-        f"CAST(NULL AS {FACT_STORED[c].dataType.simpleString()}) AS {c}"
-        for c in FACT_COLUMNS + [FACT_VERSION]
+        f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in schema
+        if field.name != FACT_DATE
     )
     try:
         for day in dates:
@@ -158,12 +157,21 @@ def _empty_partitions(spark: SparkSession, path: str, dates: list) -> None:
 
 
 def append_to_fact_table(transactions: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Add rows to the stored fact table; the files already there stay as they are."""
-    rows = clustered_for_write(_fact_rows(transactions), partitions)
+    """Add rows to the stored fact table; the files already there stay as they are.
+
+    What is added is often a small part of the files it is read from, so their size says
+    nothing: without ``partitions`` adaptive execution sizes the write tasks.
+    """
+    rows = clustered_for_write(_fact_rows(transactions), partitions, task_bytes=math.inf)
     rows.write.mode("append").partitionBy(FACT_DATE).parquet(path)
 
 
 # A merge is staged inside the table's folder; Spark's readers skip names that begin with "_".
+# Of the staged rows, "change" is 1 for those that enter the table, -1 for those that leave it.
+_CHANGE = "change"
+_STAGED = StructType([*FACT_STORED.fields, StructField(_CHANGE, IntegerType())])
+
+
 def _staged_rows(path: str) -> str:
     return f"{path.rstrip('/')}/_merge/rows"
 
@@ -177,11 +185,29 @@ def _write_staged_days(spark: SparkSession, path: str, days: list) -> None:
     listed.coalesce(1).write.mode("overwrite").parquet(_staged_days(path))
 
 
-def finish_merge(spark: SparkSession, path: str, partitions: int | None = None) -> list:
+def merged_days(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of the days of an unfinished merge, before and after it."""
+    staged = spark.read.schema(_STAGED).parquet(_staged_rows(path))
+    return staged.where(F.col(_CHANGE) <= 0).drop(_CHANGE), staged.where(F.col(_CHANGE) >= 0).drop(_CHANGE)
+
+
+def merged_changes(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that leave and rows that enter the table in an unfinished merge."""
+    staged = spark.read.schema(_STAGED).parquet(_staged_rows(path))
+    return staged.where(F.col(_CHANGE) < 0).drop(_CHANGE), staged.where(F.col(_CHANGE) > 0).drop(_CHANGE)
+
+
+def finish_merge(
+    spark: SparkSession,
+    path: str,
+    partitions: int | None = None,
+    follow: Callable[[list], None] | None = None,
+) -> list:
     """Put a completely staged merge in place; return its days, or none if nothing is staged.
 
-    The staged rows are the whole new content of the listed days.  A stop at any point,
-    even with a day's folder missing, is made good by running this again.
+    The staged rows are the whole new content of the listed days.  ``follow(days)`` brings
+    tables up to date that depend on this one.  Only then is the merge finished: a stop at
+    any point, even with a day's folder missing, is made good by running this again.
     """
     if not is_complete(spark, _staged_days(path)):
         return []
@@ -189,9 +215,9 @@ def finish_merge(spark: SparkSession, path: str, partitions: int | None = None)
     days = [r[FACT_DATE] for r in spark.read.schema(f"{FACT_DATE} date").parquet(_staged_days(path)).collect()]
     if not days:
         return []
-    rows = spark.read.schema(FACT_STORED).parquet(_staged_rows(path))
+    _, rows = merged_days(spark, path)
     present = {r[FACT_DATE] for r in rows.select(FACT_DATE).distinct().collect()}
-    _empty_partitions(spark, path, [d for d in days if d not in present])
+    empty_partitions(spark, path, [d for d in days if d not in present])
     (
         clustered_for_write(rows, partitions)
         .write.mode("overwrite")
@@ -199,12 +225,18 @@ def finish_merge(spark: SparkSession, path: str, partitions: int | None = None)
         .partitionBy(FACT_DATE)
         .parquet(path)
     )
+    if follow:
+        follow(days)
     _write_staged_days(spark, path, [])
     return days
 
 
 def merge_into_fact_table(
-    spark: SparkSession, path: str, updates: DataFrame, partitions: int | None = None
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    partitions: int | None = None,
+    follow: Callable[[list], None] | None = None,
 ) -> list:
     """Upsert corrected and late payments into the stored fact table.
 
@@ -215,13 +247,16 @@ def merge_into_fact_table(
     staged first, and a merge that was stopped after that is finished by the next one.
     Re-applying the same updates finds nothing to change and writes nothing.
 
+    Tables that depend on this one are brought up to date by ``follow(days)``, which runs
+    once for each merge (see :func:`finish_merge`); merge such a table always with it.
+
     Ids rise with arrival, so the stored table is only searched between the lowest and
     the highest updated id, which skips the files of older payments.
 
     Returns the rewritten days (``None`` for the NULL-timestamp partition), including
     those of an earlier merge that was finished.
     """
-    finished = finish_merge(spark, path, partitions)
+    finished = finish_merge(spark, path, partitions, follow)
     winners = cut_lineage(latest_versions(updates))
     low, high = winners.agg(F.min("transaction_id"), F.max("transaction_id")).first()
     if low is None:
@@ -257,14 +292,14 @@ def merge_into_fact_table(
     beaten = changes.select(
         F.col("transaction_id").alias("_id"), F.when(~F.col("_wins"), F.col("_newest")).alias("_stays")
     )
-    kept = (
+    stays = F.col("_id").isNull() | F.coalesce(F.col(FACT_VERSION) == F.col("_stays"), F.lit(False))
+    old = (
         only_days(stored, days)
         .join(beaten, F.col("transaction_id") == F.col("_id"), "left")
-        .where(F.col("_id").isNull() | F.coalesce(F.col(FACT_VERSION) == F.col("_stays"), F.lit(False)))
-        .select(*FACT_STORED.names)
+        .select(*FACT_STORED.names, F.when(stays, 0).otherwise(-1).alias(_CHANGE))
     )
     fresh = _fact_rows(changes.where("_wins").select(*TRANSACTION_COLUMNS, FACT_VERSION))
-    kept.unionByName(fresh).write.mode("overwrite").parquet(_staged_rows(path))
+    old.unionByName(fresh.withColumn(_CHANGE, F.lit(1))).write.mode("overwrite").parquet(_staged_rows(path))
     _write_staged_days(spark, path, days)
-    finish_merge(spark, path, partitions)
+    finish_merge(spark, path, partitions, follow)
     return list({*finished, *days})

@@ -5,13 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import sale_date
 from salesmart.functions.tax import DEFAULT_RATE
 from salesmart.operators.products import transaction_lines_with_tax
+from salesmart.operators.sales import daily_sales
 from salesmart.operators.transactions import dedupe_transactions, redate_transactions
-from salesmart.operators.updates import changed_sale_dates
 from salesmart.plans.daily_totals import materialize_daily_sales, refresh_daily_sales
-from salesmart.plans.fact_table import merge_into_fact_table, read_fact_table, write_fact_table
-from salesmart.sources.store import cut_lineage, is_complete, read_stored, replace_table
+from salesmart.plans.fact_table import (
+    empty_partitions,
+    merge_into_fact_table,
+    merged_changes,
+    merged_days,
+    read_fact_days,
+    read_fact_table,
+    write_fact_table,
+)
+from salesmart.sources.schemas import FACT_COLUMNS, FACT_DATE
+from salesmart.sources.store import read_stored, replace_table
 
 MART_TABLES = [
     "transactions_recent",
@@ -65,21 +75,13 @@ def incremental_sales_refresh(
 ) -> DataFrame:
     """Merge pending updates into the fact table, then refresh only the touched days.
 
-    A payment's current day is taken from the stored fact table, which earlier updates may
-    have changed.  The list of days is stored beside the totals before the merge and
-    emptied after the refresh, so a rerun after a stop in between still refreshes them.
+    The merge lists the days that it touches and stays unfinished until their totals are
+    refreshed, so a rerun after a stop in between still refreshes them.
     """
-    pending = f"{totals_path.rstrip('/')}_pending_days"
-    changed = changed_sale_dates(read_fact_table(spark, fact_path), updates)
-    if is_complete(spark, pending):
-        changed = changed.union(read_stored(spark, pending, "sale_date date")).distinct()
-    days = replace_table(cut_lineage(changed).coalesce(1), pending, "sale_date date").collect()
-    merged = merge_into_fact_table(spark, fact_path, updates)
-    totals = refresh_daily_sales(
-        spark, fact_path, totals_path, list({*merged, *(r["sale_date"] for r in days)})
+    merge_into_fact_table(
+        spark, fact_path, updates, follow=lambda days: refresh_daily_sales(spark, fact_path, totals_path, days)
     )
-    replace_table(spark.createDataFrame([], "sale_date date").coalesce(1), pending)
-    return totals
+    return refresh_daily_sales(spark, fact_path, totals_path, [])
 
 
 def initial_fact_and_totals(
@@ -89,3 +91,80 @@ def initial_fact_and_totals(
     fact = write_fact_table(dedupe_transactions(transactions), fact_path)
     materialize_daily_sales(fact, totals_path)
     return fact
+
+
+def _dated_lines(fact: DataFrame, products: DataFrame, rate) -> DataFrame:
+    return transaction_lines_with_tax(fact, products, rate).withColumn(FACT_DATE, sale_date("timestamp"))
+
+
+def _write_days(lines: DataFrame, path: str, mode: str) -> None:
+    keys = [FACT_DATE, "transaction_id"]
+    writer = lines.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", mode).partitionBy(FACT_DATE).parquet(path)
+
+
+def store_dated_lines(fact: DataFrame, products: DataFrame, path: str, rate=DEFAULT_RATE) -> None:
+    """Replace the tax-inclusive line table at ``path``, with one partition for each day."""
+    _write_days(_dated_lines(fact, products, rate), path, "static")
+
+
+def refresh_dated_lines(
+    spark: SparkSession, fact_path: str, products: DataFrame, path: str, days: list, rate=DEFAULT_RATE
+) -> None:
+    """Rebuild the product lines of the listed days from the fact table; other days stay untouched."""
+    lines = _dated_lines(read_fact_days(spark, fact_path, days), products, rate)
+    present = {r[FACT_DATE] for r in lines.select(FACT_DATE).distinct().collect()}
+    empty_partitions(spark, path, [day for day in days if day not in present], lines.schema)
+    _write_days(lines, path, "dynamic")
+
+
+def _row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``after`` missing in ``before`` and the reverse, each copy counted: ``added, removed``."""
+    signed = before.withColumn("_copies", F.lit(-1)).unionByName(after.withColumn("_copies", F.lit(1)))
+    net = signed.groupBy(*before.columns).agg(F.sum("_copies").alias("_net"))
+    return net.agg(
+        F.coalesce(F.sum(F.greatest("_net", F.lit(0))), F.lit(0)).alias("added"),
+        F.coalesce(F.sum(F.greatest(-F.col("_net"), F.lit(0))), F.lit(0)).alias("removed"),
+    )
+
+
+def refresh_sales_marts(
+    spark: SparkSession, updates: DataFrame, products: DataFrame, root: str, rate=DEFAULT_RATE
+) -> DataFrame:
+    """Merge pending updates and bring every stored sales table under ``root`` up to date.
+
+    The tables are ``fact_transactions_optimized``, ``mv_daily_sales`` and
+    ``dim_transactions_flat`` (see :func:`store_dated_lines`).  Only days with changed
+    payments are rewritten.  After a stop, a rerun repeats the unfinished merge with all that
+    depends on it, and then takes the new updates.
+
+    Returns ``table_name, row_count, rows_added, rows_removed``; a changed row counts once in
+    each.  The changes follow from the payments that the merge replaced, so no table is
+    compared as a whole, and a rerun after a stop reports those of the stopped run as well.
+    """
+    fact_path, totals_path, lines_path = (f"{root.rstrip('/')}/{name}" for name in MART_TABLES[1:])
+    changed = {name: [0, 0] for name in MART_TABLES[1:]}
+
+    def follow(days: list) -> None:
+        refresh_daily_sales(spark, fact_path, totals_path, days)
+        refresh_dated_lines(spark, fact_path, products, lines_path, days, rate)
+        left, entered = merged_changes(spark, fact_path)
+        compared = [
+            _row_changes(left.select(*FACT_COLUMNS), entered.select(*FACT_COLUMNS)),
+            _row_changes(*(daily_sales(rows) for rows in merged_days(spark, fact_path))),
+            _row_changes(*(transaction_lines_with_tax(rows, products, rate) for rows in (left, entered))),
+        ]
+        for name, rows in zip(changed, compared):
+            added, removed = rows.first()
+            changed[name] = [changed[name][0] + added, changed[name][1] + removed]
+
+    merge_into_fact_table(spark, fact_path, updates, follow=follow)
+    counts = [
+        read_fact_table(spark, fact_path).count(),
+        refresh_daily_sales(spark, fact_path, totals_path, []).count(),
+        spark.read.schema(f"transaction_id long, {FACT_DATE} date").parquet(lines_path).count(),
+    ]
+    return spark.createDataFrame(
+        [(name, count, *changed[name]) for name, count in zip(changed, counts)],
+        "table_name string, row_count long, rows_added long, rows_removed long",
+    )

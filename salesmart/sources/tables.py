@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.sources.schemas import SOURCE_SCHEMAS
 
+#: Input of one write task; Parquet input grows several times in memory.
+TASK_BYTES = 256 << 20
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -55,11 +58,16 @@ def stream_table(
     The file stream source needs a folder: a table stored as one file is
     streamed from its parent folder with a file-name filter.  Files of any age
     are read: by default Spark skips those much older than the newest one seen,
-    and a late delivery would be lost.
+    and a late delivery would be lost.  Without ``max_files_per_trigger`` a batch takes
+    as many files as the session's shuffle partitions can hold, so that a large backlog
+    arrives in several batches instead of overfilling one.
     """
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        reader = reader.option("maxBytesPerTrigger", tasks * TASK_BYTES)
     path = table_path(tables_dir, name)
     if _is_directory(spark, path):
         return reader.parquet(path)

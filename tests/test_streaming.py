@@ -1,5 +1,6 @@
 """Streaming jobs: several micro-batches, a restart, and a replayed batch end in the batch result."""
 
+import datetime as dt
 import glob
 import os
 from collections import Counter
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from salesmart.operators import products, sales, updates
 from salesmart.plans import fact_table
 from salesmart.sources import read_products, read_transaction_updates, read_transactions, stream_table
-from salesmart.sources.schemas import FACT_COLUMNS, TRANSACTION_COLUMNS
+from salesmart.sources.schemas import FACT_COLUMNS, SOURCE_SCHEMAS, TRANSACTION_COLUMNS
+from salesmart.streaming.card_sessions import read_card_sessions, start_card_sessions_stream
 from salesmart.streaming.daily_sales import read_streamed_totals, start_daily_sales_stream
 from salesmart.streaming.fact_table import compact_streamed_days, read_streamed_fact_table, start_fact_table_stream
 from salesmart.streaming.lines import read_streamed_lines, start_lines_with_tax_stream
@@ -157,3 +159,25 @@ def test_compaction_keeps_rows_and_replays_exact(spark, data_root, scratch):
     assert after < before
     compacted = spark.read.parquet(target).where(F.col("txn_date").isin(days[:3]) | F.col("txn_date").isNull())
     assert {r.load_id for r in compacted.select("load_id").distinct().collect()} <= {-1, last}
+
+
+def test_card_sessions_do_not_depend_on_arrival(spark, scratch):
+    start = dt.datetime(2022, 1, 31, 23)
+    # Made-up payments: (id, minutes after the start, declined); 30 minutes apart is still one session.
+    payments = [(1, 0, 1), (2, 30, 0), (3, 61, 1), (4, 200, None), (5, 91, 0), (6, 45, 1)]
+    batches = [[3, 1, 5], [4, 1], [2, 3], [6, 2, 6]]  # 1, 2, 3 are delivered twice; 2 and 6 join two sessions
+    rows = {i: (i, "card", 1, start + dt.timedelta(minutes=m), 1.0, no, [], 1, 0.0, 0.0) for i, m, no in payments}
+    rows[7] = (7, None, 1, start, 1.0, 0, [], 1, 0.0, 0.0)
+    rows[8] = (8, "card", 1, dt.datetime(1970, 1, 1), 1.0, 0, [], 1, 0.0, 0.0)
+    rows[9] = (9, "card", 1, None, 1.0, 0, [], 1, 0.0, 0.0)
+    target, ckpt = f"{scratch}/sessions", f"{scratch}/ckpt"
+    for ids in [*batches, [7, 8, 9]]:
+        arrived = spark.createDataFrame([rows[i] for i in ids], SOURCE_SCHEMAS["transactions_clean"])
+        arrived.coalesce(1).write.mode("append").parquet(f"{scratch}/transactions_clean.parquet")
+        _run(start_card_sessions_stream(stream_table(spark, scratch, "transactions_clean"), target, ckpt))
+        if ids == batches[-1]:
+            _replay_last_batch(ckpt)
+            _run(start_card_sessions_stream(stream_table(spark, scratch, "transactions_clean"), target, ckpt))
+    at = lambda minutes: start + dt.timedelta(minutes=minutes)
+    got = sorted(tuple(r[c] for c in ("session_start", "session_end", "payments", "declines")) for r in read_card_sessions(spark, target).collect())
+    assert got == [(at(0), at(91), 5, 3), (at(200), at(200), 1, 0)]

@@ -61,6 +61,31 @@ def test_days_are_refreshed_after_a_stop_between_merge_and_refresh(spark, scratc
     assert {r.sale_date.day: r.total_sales for r in result.collect()} == {2: 10.0, 3: 5.0}
 
 
+def test_all_sales_tables_follow_a_merge_that_was_stopped(spark, scratch, monkeypatch):
+    fact, totals, lines = (f"{scratch}/{name}" for name in marts.MART_TABLES[1:])
+    catalogue = spark.createDataFrame([(1, "Lamp", 2.0)], SOURCE_SCHEMAS["products_clean"])
+    tx = _payments(spark, [(1, 10.0, DAYS[0]), (2, 5.0, DAYS[2]), (3, 7.0, DAYS[2])])
+    marts.initial_fact_and_totals(tx, fact, totals)
+    marts.store_dated_lines(tx, catalogue, lines)
+    untouched = set(glob.glob(f"{lines}/txn_date=2022-01-03/*"))
+    # The only payment of the first day moves to the second; a new one arrives there.
+    updates = _updates(spark, [(i, 10.0, DAYS[1], dt.datetime(2022, 2, 1)) for i in (1, 4)])
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(marts, "refresh_dated_lines", stop)
+        marts.refresh_sales_marts(spark, updates, catalogue, scratch)
+    report = marts.refresh_sales_marts(spark, updates, catalogue, scratch).collect()
+    assert [tuple(r)[1:] for r in report] == [(4, 2, 1), (2, 1, 1), (4, 2, 1)]
+    stored = spark.read.parquet(lines).select("transaction_id", "timestamp").collect()
+    assert sorted(map(tuple, stored)) == [(1, DAYS[1]), (2, DAYS[2]), (3, DAYS[2]), (4, DAYS[1])]
+    assert untouched == set(glob.glob(f"{lines}/txn_date=2022-01-03/*"))
+    again = marts.refresh_sales_marts(spark, updates, catalogue, scratch).collect()
+    assert [tuple(r)[1:] for r in again] == [(4, 0, 0), (2, 0, 0), (4, 0, 0)]
+
+
 def test_an_older_update_never_replaces_a_newer_stored_version(spark, scratch):
     path = f"{scratch}/fact"
     both = _payments(spark, [(1, 10.0, DAYS[0])]).selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS loaded_at")
@@ -76,10 +101,10 @@ def test_a_stopped_merge_is_finished_although_a_day_is_missing(spark, scratch, m
     updates = _updates(spark, [(1, 9.0, DAYS[1], dt.datetime(2022, 2, 1))])
     finish = fact_table.finish_merge
 
-    def stop_when_staged(spark, path, partitions=None):
+    def stop_when_staged(spark, path, *more):
         if store.is_complete(spark, fact_table._staged_days(path)):
             raise KeyboardInterrupt
-        return finish(spark, path, partitions)
+        return finish(spark, path, *more)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(fact_table, "finish_merge", stop_when_staged)
