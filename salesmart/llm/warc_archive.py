@@ -56,13 +56,21 @@ def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int |
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def store_uri(path: str) -> str:
+    """``path`` as Arrow's file systems name it; Hadoop has other names for the same stores."""
+    if path.startswith("file:"):
+        return "file:///" + path.removeprefix("file:").lstrip("/")
+    for scheme in ("s3a://", "s3n://"):
+        if path.startswith(scheme):
+            return "s3://" + path.removeprefix(scheme)
+    return path
+
+
 def _file_system(path: str):
     """File system and path of a folder that all executors share."""
     from pyarrow.fs import FileSystem
 
-    if path.startswith("file:"):
-        path = "file:///" + path.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(path)
+    return FileSystem.from_uri(store_uri(path))
 
 
 def write_archive(records: Iterator[bytes], file) -> int:

@@ -27,7 +27,7 @@ from salesmart.llm.queries import tokenizer_path
 from salesmart.llm.site_boilerplate import remove_boilerplate
 from salesmart.llm.source_mixing import mix_sources
 from salesmart.llm.token_counts import count_tokens
-from salesmart.llm.warc_archive import archive_pages, read_archived_pages
+from salesmart.llm.warc_archive import archive_pages, read_archived_pages, store_uri
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -328,3 +328,8 @@ def test_archived_pages_are_read_back(spark, scratch):
     }
     assert os.listdir(f"{scratch}/archive")
     assert read_archived_pages(archive_pages(table.where("false"), folder), folder).count() == 0
+
+
+def test_archives_go_to_the_stores_that_spark_names():
+    named = {"s3a://bucket/a": "s3://bucket/a", "file:/tmp/a": "file:///tmp/a", "hdfs://host/a": "hdfs://host/a"}
+    assert {path: store_uri(path) for path in named} == named
