@@ -26,11 +26,12 @@ from salesmart.operators.updates import latest_versions
 from salesmart.sources.schemas import (
     FACT_COLUMNS,
     FACT_DATE,
+    FACT_LOAD,
     FACT_STORED,
     FACT_VERSION,
     TRANSACTION_COLUMNS,
 )
-from salesmart.sources.store import cut_lineage, is_complete
+from salesmart.sources.store import cut_lineage, is_complete, path_exists
 from salesmart.sources.tables import TASK_BYTES
 
 _CLUSTER_KEYS = [FACT_DATE, "business_id", "transaction_id"]
@@ -169,7 +170,11 @@ def append_to_fact_table(transactions: DataFrame, path: str, partitions: int | N
 # A merge is staged inside the table's folder; Spark's readers skip names that begin with "_".
 # Of the staged rows, "change" is 1 for those that enter the table, -1 for those that leave it.
 _CHANGE = "change"
-_STAGED = StructType([*FACT_STORED.fields, StructField(_CHANGE, IntegerType())])
+# In a table that a stream fills, rows keep their load, and merged versions go to MERGED_LOAD.
+_STAGED = StructType(
+    [*FACT_STORED.fields, StructField(FACT_LOAD, IntegerType()), StructField(_CHANGE, IntegerType())]
+)
+MERGED_LOAD = -1
 
 
 def _staged_rows(path: str) -> str:
@@ -185,6 +190,11 @@ def _write_staged_days(spark: SparkSession, path: str, days: list) -> None:
     listed.coalesce(1).write.mode("overwrite").parquet(_staged_days(path))
 
 
+def was_merged(spark: SparkSession, path: str) -> bool:
+    """True if updates were ever merged into the table."""
+    return path_exists(spark, _staged_days(path))
+
+
 def merged_days(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Rows of the days of an unfinished merge, before and after it."""
     staged = spark.read.schema(_STAGED).parquet(_staged_rows(path))
@@ -197,6 +207,36 @@ def merged_changes(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     return staged.where(F.col(_CHANGE) < 0).drop(_CHANGE), staged.where(F.col(_CHANGE) > 0).drop(_CHANGE)
 
 
+def has_loads(spark: SparkSession, path: str) -> bool:
+    """True for a table that a stream fills, with a partition for each day and load."""
+    return FACT_LOAD in scan_fact_table(spark, path).columns
+
+
+def replace_days_by_load(rows: DataFrame, path: str, days: list) -> None:
+    """Replace each listed day, with all its loads, by the rows of that day.
+
+    ``rows`` must be stored elsewhere.  Each day is one overwrite, which also clears loads and
+    days that are left without rows.
+    """
+    spark = rows.sparkSession
+    view = f"fact_{uuid.uuid4().hex}"
+    columns = ", ".join([*FACT_COLUMNS, FACT_VERSION, FACT_LOAD])
+    keys = [FACT_LOAD, "business_id", "transaction_id"]
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} USING parquet OPTIONS (path '{path}')")
+    try:
+        for day in days:
+            spec = "NULL" if day is None else f"DATE'{as_date(day).isoformat()}'"
+            of_day = only_days(rows, [day]).repartitionByRange(*keys).sortWithinPartitions(*keys)
+            of_day.createOrReplaceTempView(f"{view}_rows")
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {view} PARTITION ({FACT_DATE} = {spec}, {FACT_LOAD}) "
+                f"SELECT {columns} FROM {view}_rows"
+            )
+    finally:
+        spark.catalog.dropTempView(view)
+        spark.catalog.dropTempView(f"{view}_rows")
+
+
 def finish_merge(
     spark: SparkSession,
     path: str,
@@ -216,15 +256,18 @@ def finish_merge(
     if not days:
         return []
     _, rows = merged_days(spark, path)
-    present = {r[FACT_DATE] for r in rows.select(FACT_DATE).distinct().collect()}
-    empty_partitions(spark, path, [d for d in days if d not in present])
-    (
-        clustered_for_write(rows, partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(FACT_DATE)
-        .parquet(path)
-    )
+    if has_loads(spark, path):
+        replace_days_by_load(rows, path, days)
+    else:
+        present = {r[FACT_DATE] for r in rows.select(FACT_DATE).distinct().collect()}
+        empty_partitions(spark, path, [d for d in days if d not in present])
+        (
+            clustered_for_write(rows.drop(FACT_LOAD), partitions)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(FACT_DATE)
+            .parquet(path)
+        )
     if follow:
         follow(days)
     _write_staged_days(spark, path, [])
@@ -250,6 +293,8 @@ def merge_into_fact_table(
     Tables that depend on this one are brought up to date by ``follow(days)``, which runs
     once for each merge (see :func:`finish_merge`); merge such a table always with it.
 
+    A table that a stream fills can be merged into as well, while that stream is stopped.
+
     Ids rise with arrival, so the stored table is only searched between the lowest and
     the highest updated id, which skips the files of older payments.
 
@@ -293,13 +338,19 @@ def merge_into_fact_table(
         F.col("transaction_id").alias("_id"), F.when(~F.col("_wins"), F.col("_newest")).alias("_stays")
     )
     stays = F.col("_id").isNull() | F.coalesce(F.col(FACT_VERSION) == F.col("_stays"), F.lit(False))
+    streamed = FACT_LOAD in stored.columns
+    load = F.col(FACT_LOAD) if streamed else F.lit(None).cast("int").alias(FACT_LOAD)
     old = (
         only_days(stored, days)
         .join(beaten, F.col("transaction_id") == F.col("_id"), "left")
-        .select(*FACT_STORED.names, F.when(stays, 0).otherwise(-1).alias(_CHANGE))
+        .select(*FACT_STORED.names, load, F.when(stays, 0).otherwise(-1).alias(_CHANGE))
     )
     fresh = _fact_rows(changes.where("_wins").select(*TRANSACTION_COLUMNS, FACT_VERSION))
-    old.unionByName(fresh.withColumn(_CHANGE, F.lit(1))).write.mode("overwrite").parquet(_staged_rows(path))
+    fresh = fresh.withColumn(FACT_LOAD, F.lit(MERGED_LOAD if streamed else None).cast("int"))
+    staged = old.unionByName(fresh.withColumn(_CHANGE, F.lit(1)))
+    if streamed:  # in order, so that the overwrite of a day reads only its own part
+        staged = clustered_for_write(staged, partitions)
+    staged.write.mode("overwrite").parquet(_staged_rows(path))
     _write_staged_days(spark, path, days)
     finish_merge(spark, path, partitions, follow)
     return list({*finished, *days})

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from salesmart.functions.dates import as_date, sale_date
-from salesmart.plans.fact_table import clustered_for_write
+from salesmart.plans.fact_table import MERGED_LOAD, clustered_for_write, was_merged
 from salesmart.sources.schemas import FACT_COLUMNS, FACT_DATE, FACT_LOAD, FACT_STORED
 from salesmart.sources.store import cut_lineage
 
@@ -26,6 +26,9 @@ def start_fact_table_stream(
     day, merchant, id) and written with dynamic partition overwrite of its own
     ``(day, load_id)`` partitions.  If a batch is replayed after a stop, it
     rewrites exactly the partitions it wrote before, so every row lands once.
+
+    Updates can be merged into the table while the stream is stopped.  A payment whose
+    correction is already stored is left out when it arrives later or again.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -35,6 +38,15 @@ def start_fact_table_stream(
             sale_date("timestamp").alias(FACT_DATE),
             F.lit(batch_id).cast("int").alias(FACT_LOAD),
         )
+        if was_merged(batch.sparkSession, target):
+            low, high = rows.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+            corrected = (
+                batch.sparkSession.read.schema(STREAMED_FACT)
+                .parquet(target)
+                .where((F.col(FACT_LOAD) == MERGED_LOAD) & F.col("loaded_at").isNotNull())
+                .where(F.col("transaction_id").between(low, high))
+            )
+            rows = rows.join(corrected.select("transaction_id"), "transaction_id", "left_anti")
         (
             clustered_for_write(rows)
             .write.mode("overwrite")

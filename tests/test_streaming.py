@@ -181,3 +181,35 @@ def test_card_sessions_do_not_depend_on_arrival(spark, scratch):
     at = lambda minutes: start + dt.timedelta(minutes=minutes)
     got = sorted(tuple(r[c] for c in ("session_start", "session_end", "payments", "declines")) for r in read_card_sessions(spark, target).collect())
     assert got == [(at(0), at(91), 5, 3), (at(200), at(200), 1, 0)]
+
+
+def test_updates_merge_into_a_streamed_fact_table(spark, scratch):
+    day = lambda n: dt.datetime(2022, 1, n, 9)
+    row = lambda i, amount, when: (i, "card", 1, when, amount, 0, ["1"], 1, 0.0, 0.0)
+    target, ckpt = f"{scratch}/fact", f"{scratch}/ckpt"
+
+    def arrive(*rows):
+        arrived = spark.createDataFrame(rows, SOURCE_SCHEMAS["transactions_clean"])
+        arrived.coalesce(1).write.mode("append").parquet(f"{scratch}/transactions_clean.parquet")
+        stream()
+
+    def stream():
+        _run(start_fact_table_stream(stream_table(spark, scratch, "transactions_clean"), target, ckpt))
+
+    def merge(*rows):
+        updates = spark.createDataFrame([(*r, day(20)) for r in rows], SOURCE_SCHEMAS["transaction_updates"])
+        return fact_table.merge_into_fact_table(spark, target, updates)
+
+    arrive(row(1, 1.0, day(1)), row(2, 2.0, day(2)))
+    arrive(row(3, 3.0, day(2)), row(4, 4.0, day(3)))
+    # 1 leaves its day empty, 3 changes in place, 5 is corrected before it arrives.
+    corrections = [row(1, 10.0, day(3)), row(3, 30.0, day(2)), row(5, 50.0, day(4))]
+    assert {d.day for d in merge(*corrections)} == {1, 2, 3, 4}
+    _replay_last_batch(ckpt)
+    stream()
+    arrive(row(5, 5.0, day(4)), row(6, 6.0, None))
+    assert merge(*corrections) == []
+    got = read_streamed_fact_table(spark, target).select("transaction_id", "amount", "timestamp").collect()
+    assert sorted(map(tuple, got)) == [
+        (1, 10.0, day(3)), (2, 2.0, day(2)), (3, 30.0, day(2)), (4, 4.0, day(3)), (5, 50.0, day(4)), (6, 6.0, None)
+    ]
