@@ -10,8 +10,12 @@
    are compared, and the confirmed links give the final components.
 
 There are as many bands as the least similarity asked for needs: a pair just at it shares
-no band with a probability of at most 1 in 100,000, and much less above.  Components larger than a task should hold are split into cells; texts that
-do not join the main part of their component are then compared with every cell.
+no band with a probability of at most 1 in 100,000, and much less above.
+
+Components larger than a task should hold are split into cells; texts that do not join
+the main part of their component are then compared with every cell.  Where these are
+many, as among pages that share a template and little else, the component is first taken
+apart: similar texts also share one of their rarest shingles, and unrelated pages do not.
 """
 
 from __future__ import annotations
@@ -45,6 +49,10 @@ CELL_TEXTS, CELL_SHINGLES = 1000, 2_000_000
 #: Expected number of texts of a split component that all its cells share.
 HUBS = 16
 
+#: Texts of a crowded component from which common shingles are learnt, and the share of
+#: them that holds a common shingle.  They only decide how finely components come apart.
+LEARNT_FROM, COMMON = 1000, 0.05
+
 #: Stands for a null id, which thus is the smallest: texts without an id are always kept.
 NO_ID = -(1 << 63)
 
@@ -278,23 +286,125 @@ def _confirmed_links(texts: DataFrame, members: DataFrame, percent: int) -> Data
     )
 
 
-def _links_across_cells(texts: DataFrame, members: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Links between cells of split components.
+def _with_cells(sized: DataFrame) -> DataFrame:
+    """Deal the texts of each ``part`` to as many ``cells`` as its size needs; ``own`` is a text's cell."""
+    parts = sized.groupBy("part").agg(
+        F.count("*").alias("texts"),
+        F.ceil(
+            F.greatest(F.count("*") / F.lit(CELL_TEXTS), F.sum("n_shingles") / F.lit(CELL_SHINGLES))
+        ).alias("cells"),
+    )
+    return cut_lineage(
+        sized.join(parts, "part").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("cells")))
+    )
+
 
-    Texts outside the largest confirmed part of their component are stragglers.  Each is
-    compared with all cells; the cells are copied once per chunk of stragglers.
+def rarest(shingles: np.ndarray, common: np.ndarray, seen: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest of a set's shingles, so many that each set similar by ``percent`` shares one of its own.
+
+    ``common`` is sorted and ``seen`` says how often each of them was seen; all others are
+    rarer.  Any such order will do, as long as all sets use the same.
     """
-    parts = connected_components(links)
-    split = members.where("cells > 1").join(parts, F.col("doc_id") == F.col("node"), "left")
-    split = cut_lineage(
-        split.select("doc_id", "part", "own", "cells", F.coalesce("component", "doc_id").alias("joined"))
+    count = np.zeros(len(shingles), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        count = np.where(common[at] == shingles, seen[at], 0)
+    needed = len(shingles) + (-percent * len(shingles)) // 100 + 1
+    return shingles[np.lexsort((shingles, count))[:needed]]
+
+
+def _rarest_shingles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each text; rows without an id bring the common ones of their part."""
+    none = np.empty(0, np.int64)
+    part, common, seen = None, none, none
+    for batch in batches:
+        data, offsets = text_slices(batch.column("text"))
+        parts, ids = batch.column("part").to_pylist(), batch.column("doc_id").to_pylist()
+        found = [none]
+        for i, own in enumerate(shingle_sets(data, np.array(offsets))):
+            if parts[i] != part:
+                part, common, seen = parts[i], none, none
+            if ids[i] is None:
+                common, seen = (batch.column(c)[i].values.to_numpy() for c in ("common", "seen"))
+                order = np.argsort(common)
+                common, seen = common[order], seen[order]
+            found.append(rarest(own.view(np.int64), common, seen, percent))
+        sizes = [len(x) for x in found[1:]]
+        places = pa.array(np.repeat(np.arange(len(ids)), sizes))
+        yield pa.RecordBatch.from_pydict(
+            {
+                "part": batch.column("part").take(places),
+                "doc_id": batch.column("doc_id").take(places),
+                "shingle": pa.array(np.concatenate(found)),
+            }
+        )
+
+
+def _finer_parts(texts: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """``node, component``: the parts of ``crowded`` taken apart, without separating similar texts.
+
+    Texts that share one of their rarest shingles stay together.  Each is linked with the
+    first text that has the shingle, so links grow with the texts, not with their pairs.
+    """
+    rows = "part long, doc_id long, shingle long"
+    members = texts.join(crowded.select("doc_id", "part", "own", "texts"), "doc_id")
+    no_list = F.lit(None).cast("array<long>")
+    plain = members.select("part", "own", "doc_id", "text", no_list.alias("common"), no_list.alias("seen"))
+    learnt = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("texts")) < LEARNT_FROM
+    common = (
+        members.where(learnt)
+        .select(*plain.columns[:4])
+        .mapInArrow(partial(_rarest_shingles, percent=0), rows)
+        .groupBy("part", "shingle")
+        .count()
+        .where(F.col("count") >= COMMON * LEARNT_FROM)
+        .groupBy("part")
+        .agg(F.collect_list(F.struct("shingle", "count")).alias("known"))
+    )
+    lists = crowded.select("part", "own").distinct().join(common, "part")
+    lists = lists.select(
+        "part", "own", F.lit(None).cast("long"), F.lit(""), F.col("known.shingle"), F.col("known.count")
     )
+    shared = cut_lineage(
+        plain.union(lists)
+        .repartition("part", "own")
+        .sortWithinPartitions("part", "own", F.col("doc_id").asc_nulls_first())
+        .mapInArrow(partial(_rarest_shingles, percent=percent), rows)
+    )
+    first = shared.groupBy("part", "shingle").agg(F.min("doc_id").alias("b"), F.count("*").alias("texts"))
+    links = shared.join(first.where("texts > 1"), ["part", "shingle"]).select(F.col("doc_id").alias("a"), "b")
+    return connected_components(links.distinct())
+
+
+def _with_stragglers(split: DataFrame) -> DataFrame:
+    """Mark the texts outside the largest confirmed part of their component as stragglers.
+
+    ``chunks`` says into how many groups they are dealt; components without any are left out.
+    """
     sizes = split.groupBy("part", "joined").count()
     main = sizes.groupBy("part").agg(F.max(F.struct("count", "joined")).alias("main"))
     main = main.select("part", F.col("main.joined").alias("main"))
     marked = split.join(main, "part").withColumn("straggler", F.col("joined") != F.col("main"))
     chunks = marked.where("straggler").groupBy("part").agg(F.ceil(F.count("*") / CELL_TEXTS).alias("chunks"))
-    dealt = marked.join(chunks, "part")
+    return marked.join(chunks, "part")
+
+
+def _links_across_cells(texts: DataFrame, members: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Links between cells of split components.
+
+    Each straggler is compared with all cells; the cells are copied once per chunk of
+    stragglers.  Components with several chunks are taken apart before.
+    """
+    parts = connected_components(links)
+    split = members.where("cells > 1").join(parts, F.col("doc_id") == F.col("node"), "left")
+    columns = ["doc_id", "n_shingles", "part", "texts", "own", "cells", "joined"]
+    split = cut_lineage(split.withColumn("joined", F.coalesce("component", "doc_id")).select(*columns))
+    dealt = _with_stragglers(split)
+    crowded = cut_lineage(dealt.where("chunks > 1").select(*columns))
+    if not crowded.isEmpty():
+        finer = crowded.join(_finer_parts(texts, crowded, percent), F.col("doc_id") == F.col("node"))
+        finer = _with_cells(finer.select("doc_id", "n_shingles", F.col("component").alias("part"), "joined"))
+        dealt = dealt.where("chunks = 1").unionByName(_with_stragglers(finer))
     every = dealt.select(
         "doc_id", "part", F.col("own").alias("cell"), F.explode(F.expr("sequence(0, chunks - 1)")).alias("chunk")
     )
@@ -338,15 +448,7 @@ def near_duplicates(
     sized = firsts.join(loose, F.col("doc_id") == F.col("node")).select(
         "doc_id", "n_shingles", F.col("component").alias("part")
     )
-    parts = sized.groupBy("part").agg(
-        F.count("*").alias("texts"),
-        F.ceil(
-            F.greatest(F.count("*") / F.lit(CELL_TEXTS), F.sum("n_shingles") / F.lit(CELL_SHINGLES))
-        ).alias("cells"),
-    )
-    members = cut_lineage(
-        sized.join(parts, "part").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("cells")))
-    )
+    members = _with_cells(sized)
     is_hub = (F.col("cells") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("texts")) < HUBS)
     cells = F.when(is_hub, F.expr("sequence(0, cells - 1)")).otherwise(F.array("own"))
     first_round = members.select("doc_id", "part", F.explode(cells).alias("cell"), F.lit(0).alias("chunk"))
