@@ -120,7 +120,7 @@ def apply_transaction_updates(spark: SparkSession, tables_dir: str) -> DataFrame
     folder = run_folder(spark, "apply_transaction_updates")
     tx = read_transactions(spark, tables_dir)
     fact_path = f"{folder}/fact_transactions"
-    fact_table.store_fact_table(transactions.dedupe_transactions(tx), fact_path)
+    fact_table.store_fact_table(tx, fact_path, dedupe=True)
     fact_table.merge_into_fact_table(spark, fact_path, read_transaction_updates(spark, tables_dir))
     return fact_table.read_fact_table(spark, fact_path).select(*TRANSACTION_COLUMNS)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
@@ -90,10 +92,12 @@ def redate_transactions(
     )
 
 
-def dedupe_transactions(transactions: DataFrame) -> DataFrame:
+def dedupe_transactions(transactions: DataFrame, derived: Sequence[str] = ()) -> DataFrame:
     """One row per distinct transaction row (double deliveries collapsed).
 
     All columns are compared, which plans as a hash aggregation without a sort.
-    It is partial on the map side, so copies are collapsed before the shuffle.
+    It is partial on the map side, so copies are collapsed before the shuffle.  Rows that
+    are already partitioned by some of the columns are not shuffled again.  ``derived``
+    names further columns to keep, which must follow from the transaction's own.
     """
-    return transactions.select(*TRANSACTION_COLUMNS).distinct()
+    return transactions.select(*TRANSACTION_COLUMNS, *derived).distinct()

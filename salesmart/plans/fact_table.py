@@ -17,11 +17,12 @@ import math
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType
 
 from salesmart.functions.dates import as_date, sale_date, utc_today
+from salesmart.operators.transactions import dedupe_transactions
 from salesmart.operators.updates import latest_versions
 from salesmart.sources.schemas import (
     FACT_COLUMNS,
@@ -47,10 +48,8 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(path.getFileSystem(hadoop).getContentSummary(path).getLength() for path in found)
 
 
-def clustered_for_write(
-    rows: DataFrame, partitions: int | None = None, task_bytes: int = TASK_BYTES
-) -> DataFrame:
-    """Range-partition and sort rows on (day, merchant, id) for writing.
+def _ranges(rows: DataFrame, partitions: int | None, task_bytes: int) -> DataFrame:
+    """Range-partition rows on (day, merchant, id).
 
     Without ``partitions`` the number of write tasks follows the data.  A build
     whose input exceeds ``task_bytes`` per shuffle partition gets one task for each
@@ -62,8 +61,14 @@ def clustered_for_write(
         needed = math.ceil(input_bytes(rows) / task_bytes)
         usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         partitions = needed if needed > usual else None
-    spread = rows.repartitionByRange(partitions, *_CLUSTER_KEYS) if partitions else rows.repartitionByRange(*_CLUSTER_KEYS)
-    return spread.sortWithinPartitions(*_CLUSTER_KEYS)
+    return rows.repartitionByRange(partitions, *_CLUSTER_KEYS) if partitions else rows.repartitionByRange(*_CLUSTER_KEYS)
+
+
+def clustered_for_write(
+    rows: DataFrame, partitions: int | None = None, task_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """Range-partition (see :func:`_ranges`) and sort rows on (day, merchant, id) for writing."""
+    return _ranges(rows, partitions, task_bytes).sortWithinPartitions(*_CLUSTER_KEYS)
 
 
 def _fact_rows(transactions: DataFrame) -> DataFrame:
@@ -83,20 +88,31 @@ def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     return scan_fact_table(spark, path).select(*FACT_COLUMNS)
 
 
-def store_fact_table(transactions: DataFrame, path: str, partitions: int | None = None) -> None:
+def store_fact_table(
+    transactions: DataFrame, path: str, partitions: int | None = None, dedupe: bool = False
+) -> None:
     """Replace the fact table at ``path`` with ``transactions``.
 
-    No row is filtered: repeated and declined rows are stored as they are.
+    No row is filtered: repeated and declined rows are stored as they are.  With
+    ``dedupe`` double deliveries are collapsed first; copies share a day, merchant and id,
+    so they meet in the shuffle of the write and need none of their own.
     ``partitions`` fixes the number of write tasks; by default adaptive
     execution sizes them from the data.
     """
-    rows = clustered_for_write(_fact_rows(transactions), partitions)
+    rows = _fact_rows(transactions)
+    if dedupe:  # a task keeps its rows twice, to compare and to sort them
+        single = dedupe_transactions(_ranges(rows, partitions, TASK_BYTES // 2), [FACT_VERSION, FACT_DATE])
+        rows = single.select(*FACT_STORED.names).sortWithinPartitions(*_CLUSTER_KEYS)
+    else:
+        rows = clustered_for_write(rows, partitions)
     rows.write.mode("overwrite").partitionBy(FACT_DATE).parquet(path)
 
 
-def write_fact_table(transactions: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Replace the fact table at ``path`` with ``transactions``; return it read back."""
-    store_fact_table(transactions, path, partitions)
+def write_fact_table(
+    transactions: DataFrame, path: str, partitions: int | None = None, dedupe: bool = False
+) -> DataFrame:
+    """Replace the fact table at ``path`` (see :func:`store_fact_table`); return it read back."""
+    store_fact_table(transactions, path, partitions, dedupe)
     return read_fact_table(transactions.sparkSession, path)
 
 
@@ -240,12 +256,12 @@ def replace_days_by_load(rows: DataFrame, path: str, days: list) -> None:
 def finish_merge(
     spark: SparkSession,
     path: str,
-    partitions: int | None = None,
     follow: Callable[[list], None] | None = None,
 ) -> list:
     """Put a completely staged merge in place; return its days, or none if nothing is staged.
 
-    The staged rows are the whole new content of the listed days.  ``follow(days)`` brings
+    The staged rows are the whole new content of the listed days.  Each staged file holds a
+    range of days and merchants, so they are copied without a shuffle.  ``follow(days)`` brings
     tables up to date that depend on this one.  Only then is the merge finished: a stop at
     any point, even with a day's folder missing, is made good by running this again.
     """
@@ -262,7 +278,8 @@ def finish_merge(
         present = {r[FACT_DATE] for r in rows.select(FACT_DATE).distinct().collect()}
         empty_partitions(spark, path, [d for d in days if d not in present])
         (
-            clustered_for_write(rows.drop(FACT_LOAD), partitions)
+            rows.drop(FACT_LOAD)
+            .sortWithinPartitions(*_CLUSTER_KEYS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(FACT_DATE)
@@ -301,7 +318,7 @@ def merge_into_fact_table(
     Returns the rewritten days (``None`` for the NULL-timestamp partition), including
     those of an earlier merge that was finished.
     """
-    finished = finish_merge(spark, path, partitions, follow)
+    finished = finish_merge(spark, path, follow)
     winners = cut_lineage(latest_versions(updates))
     low, high = winners.agg(F.min("transaction_id"), F.max("transaction_id")).first()
     if low is None:
@@ -309,13 +326,13 @@ def merge_into_fact_table(
     stored = scan_fact_table(spark, path)
     current = (
         stored.where(F.col("transaction_id").between(low, high))
-        .select("transaction_id", FACT_VERSION, FACT_DATE)
+        .select("transaction_id", FACT_VERSION, FACT_DATE, "business_id")
         .join(winners.select("transaction_id"), "transaction_id", "left_semi")
         .groupBy("transaction_id")
         .agg(
             F.max(FACT_VERSION).alias("_newest"),
             (F.max(F.col(FACT_VERSION).isNull()).cast("int") + F.count_distinct(FACT_VERSION)).alias("_versions"),
-            F.collect_set(F.struct(F.col(FACT_DATE).alias("d"))).alias("_stored_days"),
+            F.collect_set(F.struct(FACT_DATE, "business_id")).alias("_places"),
         )
     )
     decided = winners.join(current, "transaction_id", "left").withColumn(
@@ -323,8 +340,8 @@ def merge_into_fact_table(
     )
     changes = cut_lineage(decided.where(F.col("_wins") | (F.col("_versions") > 1)))
     touched = (
-        changes.select(F.explode("_stored_days").alias("_s"))
-        .select(F.col("_s.d").alias("d"))
+        changes.select(F.explode("_places").alias("_place"))
+        .select(F.col(f"_place.{FACT_DATE}").alias("d"))
         .unionByName(changes.where("_wins").select(sale_date("timestamp").alias("d")))
         .distinct()
     )
@@ -334,23 +351,31 @@ def merge_into_fact_table(
         return finished
 
     # Of a changed id nothing stored stays, or its newest version if that beats the update.
-    beaten = changes.select(
-        F.col("transaction_id").alias("_id"), F.when(~F.col("_wins"), F.col("_newest")).alias("_stays")
-    )
-    stays = F.col("_id").isNull() | F.coalesce(F.col(FACT_VERSION) == F.col("_stays"), F.lit(False))
+    # A mark with the id, day and merchant of its stored rows says so.  It meets them in the
+    # shuffle that puts the days in order, so they are shuffled once, however many ids change.
+    marks = changes.select(
+        "transaction_id",
+        F.explode("_places").alias("_place"),
+        F.when(~F.col("_wins"), F.col("_newest")).alias(FACT_VERSION),
+    ).select("transaction_id", "_place.*", FACT_VERSION)
     streamed = FACT_LOAD in stored.columns
     load = F.col(FACT_LOAD) if streamed else F.lit(None).cast("int").alias(FACT_LOAD)
-    old = (
-        only_days(stored, days)
-        .join(beaten, F.col("transaction_id") == F.col("_id"), "left")
-        .select(*FACT_STORED.names, load, F.when(stays, 0).otherwise(-1).alias(_CHANGE))
-    )
+    old = only_days(stored, days).select(*FACT_STORED.names, load, F.lit(0).alias(_CHANGE))
     fresh = _fact_rows(changes.where("_wins").select(*TRANSACTION_COLUMNS, FACT_VERSION))
     fresh = fresh.withColumn(FACT_LOAD, F.lit(MERGED_LOAD if streamed else None).cast("int"))
-    staged = old.unionByName(fresh.withColumn(_CHANGE, F.lit(1)))
-    if streamed:  # in order, so that the overwrite of a day reads only its own part
-        staged = clustered_for_write(staged, partitions)
+    rows = old.unionByName(fresh.withColumn(_CHANGE, F.lit(1))).unionByName(marks, allowMissingColumns=True)
+
+    is_mark, place = F.col(_CHANGE).isNull(), Window.partitionBy(*_CLUSTER_KEYS)
+    stays = F.coalesce(F.col(FACT_VERSION) == F.col("_stays"), F.lit(False))
+    staged = (
+        clustered_for_write(rows, partitions)
+        .withColumn("_marked", F.max(is_mark).over(place))
+        .withColumn("_stays", F.max(F.when(is_mark, F.col(FACT_VERSION))).over(place))
+        .where(~is_mark)
+        .withColumn(_CHANGE, F.when((F.col(_CHANGE) == 0) & F.col("_marked") & ~stays, -1).otherwise(F.col(_CHANGE)))
+        .drop("_marked", "_stays")
+    )
     staged.write.mode("overwrite").parquet(_staged_rows(path))
     _write_staged_days(spark, path, days)
-    finish_merge(spark, path, partitions, follow)
+    finish_merge(spark, path, follow)
     return list({*finished, *days})

@@ -9,7 +9,7 @@ from salesmart.functions.dates import sale_date
 from salesmart.functions.tax import DEFAULT_RATE
 from salesmart.operators.products import transaction_lines_with_tax
 from salesmart.operators.sales import daily_sales
-from salesmart.operators.transactions import dedupe_transactions, redate_transactions
+from salesmart.operators.transactions import redate_transactions
 from salesmart.plans.daily_totals import materialize_daily_sales, refresh_daily_sales
 from salesmart.plans.fact_table import (
     empty_partitions,
@@ -88,7 +88,7 @@ def initial_fact_and_totals(
     transactions: DataFrame, fact_path: str, totals_path: str
 ) -> DataFrame:
     """Store de-duplicated transactions as the fact table and their daily totals."""
-    fact = write_fact_table(dedupe_transactions(transactions), fact_path)
+    fact = write_fact_table(transactions, fact_path, dedupe=True)
     materialize_daily_sales(fact, totals_path)
     return fact
 

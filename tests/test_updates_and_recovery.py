@@ -152,3 +152,35 @@ def test_text_with_a_line_break_names_no_product(spark):
 def test_very_large_amounts_are_summed(spark, scratch):
     totals = daily_totals.materialize_daily_sales(_payments(spark, [(1, 1e12, DAYS[0]), (2, 1.0, DAYS[0])]), f"{scratch}/t")
     assert totals.first().total_sales == 1e12 + 1
+
+
+def _shuffles(frame):
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange ")
+
+
+def test_collapsing_copies_needs_no_shuffle_of_its_own(spark, scratch, monkeypatch):
+    rows = _payments(spark, [(i % 3, 1.0, DAYS[i % 3]) for i in range(9)])
+    written, dedupe = [], fact_table.dedupe_transactions
+    monkeypatch.setattr(fact_table, "dedupe_transactions", lambda *a: written.append(dedupe(*a)) or written[-1])
+    fact_table.store_fact_table(rows, f"{scratch}/fact", dedupe=True)
+    assert _shuffles(written[0]) == 1
+    assert _amounts(spark, f"{scratch}/fact") == [(i, 1.0) for i in range(3)]
+
+
+def test_merged_days_are_shuffled_once_however_many_payments_change(spark, scratch):
+    path, count = f"{scratch}/fact", 3_000
+    fact_table.store_fact_table(_payments(spark, [(i, 1.0, DAYS[i % 2]) for i in range(count)]), path)
+    updates = _updates(spark, [(i, 2.0, DAYS[1], dt.datetime(2022, 2, 1)) for i in range(0, count, 3)])
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the changed ids were too many to broadcast
+    wide, clustered = [], fact_table.clustered_for_write
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(fact_table, "clustered_for_write", lambda *a: wide.append(clustered(*a)) or wide[-1])
+            fact_table.merge_into_fact_table(spark, path, updates)
+    finally:
+        spark.conf.set(threshold, usual)
+    assert [_shuffles(frame) for frame in wide] == [1]
+    assert _amounts(spark, path) == [(i, 1.0 if i % 3 else 2.0) for i in range(count)]
