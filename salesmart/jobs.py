@@ -401,8 +401,7 @@ def stream_apply_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_apply_updates")
     fact_path = f"{folder}/fact_transactions"
     if not path_exists(spark, f"{folder}/_checkpoint"):  # else the stream resumes on its table
-        tx = transactions.dedupe_transactions(read_transactions(spark, tables_dir))
-        fact_table.store_fact_table(tx, fact_path)
+        fact_table.store_fact_table(read_transactions(spark, tables_dir), fact_path, dedupe=True)
     query = start_updates_stream(
         spark, stream_table(spark, tables_dir, "transaction_updates"), fact_path, f"{folder}/_checkpoint"
     )
