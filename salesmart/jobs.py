@@ -42,7 +42,7 @@ from salesmart.sources import (
     stream_table,
 )
 from salesmart.sources.schemas import TRANSACTION_COLUMNS
-from salesmart.sources.store import is_complete, path_exists, replace_table, run_folder
+from salesmart.sources.store import is_complete, path_exists, replace_table, run_folder, small_parts
 from salesmart.streaming.card_sessions import read_card_sessions, start_card_sessions_stream
 from salesmart.streaming.daily_sales import read_streamed_totals, start_daily_sales_stream
 from salesmart.streaming.fact_table import read_streamed_fact_table, start_fact_table_stream
@@ -288,9 +288,9 @@ def refresh_sales_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact_path, totals_path, lines_path = (f"{root}/{name}" for name in marts.MART_TABLES[1:])
     catalogue = read_products(spark, tables_dir)
     if not is_complete(spark, totals_path):  # else the stored tables are refreshed
-        tx = transactions.dedupe_transactions(read_transactions(spark, tables_dir))
-        fact = fact_table.write_fact_table(tx, fact_path)
-        marts.store_dated_lines(fact, catalogue, lines_path, RATE)
+        fact = fact_table.write_fact_table(read_transactions(spark, tables_dir), fact_path, dedupe=True)
+        in_parts = fact_table.read_fact_table(small_parts(spark), fact_path)
+        marts.store_dated_lines(in_parts, catalogue, lines_path, RATE)
         daily_totals.materialize_daily_sales(fact, totals_path)
     return marts.refresh_sales_marts(spark, read_transaction_updates(spark, tables_dir), catalogue, root, RATE)
 

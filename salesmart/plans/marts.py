@@ -21,7 +21,10 @@ from salesmart.plans.fact_table import (
     write_fact_table,
 )
 from salesmart.sources.schemas import FACT_COLUMNS, FACT_DATE
-from salesmart.sources.store import read_stored, replace_table
+from salesmart.sources.store import read_stored, replace_table, small_parts
+
+#: Products that every executor gets at most (about 130 MB), so that product lines stay with their day.
+CATALOGUE_ROWS = 2_000_000
 
 MART_TABLES = [
     "transactions_recent",
@@ -97,25 +100,38 @@ def _dated_lines(fact: DataFrame, products: DataFrame, rate) -> DataFrame:
     return transaction_lines_with_tax(fact, products, rate).withColumn(FACT_DATE, sale_date("timestamp"))
 
 
-def _write_days(lines: DataFrame, path: str, mode: str) -> None:
+def _write_lines(fact: DataFrame, products: DataFrame, path: str, mode: str, rate) -> None:
+    """Write the product lines of ``fact`` by day.
+
+    Files of a fact table hold few days each.  Their lines are written without a shuffle,
+    unless the catalogue is so large that the join with it has to mix the days.
+    """
     keys = [FACT_DATE, "transaction_id"]
-    writer = lines.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite")
+    if products.count() <= CATALOGUE_ROWS:
+        lines = _dated_lines(fact, F.broadcast(products), rate)
+    else:
+        lines = _dated_lines(fact, products, rate).repartitionByRange(*keys)
+    writer = lines.sortWithinPartitions(*keys).write.mode("overwrite")
     writer.option("partitionOverwriteMode", mode).partitionBy(FACT_DATE).parquet(path)
 
 
 def store_dated_lines(fact: DataFrame, products: DataFrame, path: str, rate=DEFAULT_RATE) -> None:
-    """Replace the tax-inclusive line table at ``path``, with one partition for each day."""
-    _write_days(_dated_lines(fact, products, rate), path, "static")
+    """Replace the tax-inclusive line table at ``path``, with one partition for each day.
+
+    ``fact`` should be read from a stored fact table, best with :func:`small_parts`.
+    """
+    _write_lines(fact, products, path, "static", rate)
 
 
 def refresh_dated_lines(
     spark: SparkSession, fact_path: str, products: DataFrame, path: str, days: list, rate=DEFAULT_RATE
 ) -> None:
     """Rebuild the product lines of the listed days from the fact table; other days stay untouched."""
-    lines = _dated_lines(read_fact_days(spark, fact_path, days), products, rate)
+    fact = read_fact_days(small_parts(spark), fact_path, days)
+    lines = _dated_lines(fact, products, rate)
     present = {r[FACT_DATE] for r in lines.select(FACT_DATE).distinct().collect()}
     empty_partitions(spark, path, [day for day in days if day not in present], lines.schema)
-    _write_days(lines, path, "dynamic")
+    _write_lines(fact, products, path, "dynamic", rate)
 
 
 def _row_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -72,6 +72,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{warehouse_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def small_parts(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster whose tasks read files in parts of at most 32 MB.
+
+    For jobs whose tasks sort the rows that they read, or what these grow into: their
+    memory then does not grow with the table.  The caller's session keeps its settings.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(32 << 20))
+    return session
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -184,3 +184,17 @@ def test_merged_days_are_shuffled_once_however_many_payments_change(spark, scrat
         spark.conf.set(threshold, usual)
     assert [_shuffles(frame) for frame in wide] == [1]
     assert _amounts(spark, path) == [(i, 1.0 if i % 3 else 2.0) for i in range(count)]
+
+
+def test_product_lines_stay_with_their_day_without_a_shuffle(spark, scratch, monkeypatch):
+    catalogue = spark.createDataFrame([(1, "Lamp", 2.0)], SOURCE_SCHEMAS["products_clean"])
+    fact = fact_table.write_fact_table(_payments(spark, [(i, 1.0, DAYS[i % 3]) for i in range(9)]), f"{scratch}/fact")
+    for most, ranges in ((1, 0), (0, 1)):  # a catalogue that every executor gets, and one too large for it
+        monkeypatch.setattr(marts, "CATALOGUE_ROWS", most)
+        spread, by_range = [], type(fact).repartitionByRange
+        with monkeypatch.context() as patch:
+            patch.setattr(type(fact), "repartitionByRange", lambda *a: spread.append(a) or by_range(*a))
+            marts.store_dated_lines(fact, catalogue, f"{scratch}/lines{most}")
+        assert len(spread) == ranges
+        stored = spark.read.parquet(f"{scratch}/lines{most}").select("transaction_id", "timestamp", "product_name")
+        assert sorted(map(tuple, stored.collect())) == [(i, DAYS[i % 3], "Lamp") for i in range(9)]
