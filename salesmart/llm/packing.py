@@ -16,23 +16,26 @@ import re
 import zlib
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.common import BUCKET_ROWS, running_totals
 from salesmart.llm.exact_duplicates import text_slices
-from salesmart.llm.tokenizing import broadcast_tokenizer, encode, kept_results, looked_up
+from salesmart.llm.tokenizing import broadcast_tokenizer, encode, kept_results, parts_together
 from salesmart.sources.store import cut_lineage
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 ID_BYTES = 4
 END = (0).to_bytes(ID_BYTES, "little")
+#: Bytes of texts whose words are looked up together.
+TOGETHER = 1 << 23
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -90,6 +93,24 @@ def lookup_table(plan: list[tuple[int, Counter[int]]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
+def ids_of_texts(texts: Iterable[bytes], results_of) -> Iterator[tuple[int, bytes]]:
+    """Token ids of ``texts``, as (number of the text, ids of a part of it) in order.
+
+    ``results_of`` gives the ids of each word of a list.  It sees a word once for many
+    texts; Arrow splits the texts, numbers their words and strings the ids together.
+    """
+    for group in parts_together(texts, SPACE, TOGETHER):
+        words = pc.ascii_split_whitespace(pa.array([part for _, part in group], pa.large_string()))
+        numbered = words.values.dictionary_encode()
+        different = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(results_of(different), pa.large_binary()).take(numbered.indices)
+        _, starts, data = ids.buffers()
+        at = np.frombuffer(starts, np.int64)[words.offsets.to_numpy()].tolist()
+        strung = memoryview(data or b"")
+        for (number, _), start, end in zip(group, at, at[1:]):
+            yield number, strung[start:end]
+
+
 def _tokenized_pieces(definition, capacity: int):
     """Task function: each document's ids in pieces of at most ``capacity``.
 
@@ -99,9 +120,8 @@ def _tokenized_pieces(definition, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = capacity * ID_BYTES
 
-        def encoded(words: list[bytes]) -> Iterator[bytes]:
-            found = encode(definition.value, [w.decode() for w in words])
-            return (array("I", ids).tobytes() for ids in found)
+        def encoded(words: list[str]) -> Iterator[bytes]:
+            return (array("I", ids).tobytes() for ids in encode(definition.value, words))
 
         kept = kept_results("ids", definition.value, encoded)
 
@@ -109,8 +129,8 @@ def _tokenized_pieces(definition, capacity: int):
             data, at = text_slices(batch.column("text"))
             texts = (data[start:end].tobytes() for start, end in zip(at, at[1:]))
             doc_ids, rows = batch.column("doc_id").to_pylist(), []
-            for row, parts in groupby(looked_up(texts, SPACE, bytes.split, kept.of), itemgetter(0)):
-                ids, doc_id = b"".join(b"".join(found) for _, found in parts) + END, doc_ids[row]
+            for row, parts in groupby(ids_of_texts(texts, kept.listed), itemgetter(0)):
+                ids, doc_id = b"".join([found for _, found in parts]) + END, doc_ids[row]
                 for piece, first in enumerate(range(0, len(ids), step)):
                     own = ids[first : first + step]
                     rows.append((doc_id, piece, first // ID_BYTES, len(own) // ID_BYTES, zlib.crc32(own)))

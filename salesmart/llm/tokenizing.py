@@ -13,9 +13,11 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import SparkSession
 
 #: New results after which a worker forgets those it has not used since the last time.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 #: Length of a word whose result is kept at most.  Text without spaces has words as long as a page.
 KEPT_LENGTH = 64
+#: New words that the library gets in one call.
+ENCODED_TOGETHER = 1_000
 #: Characters of a long text that are split into words at a time.
 SLICE = 1 << 20
 
@@ -59,24 +61,29 @@ class KeptResults:
         """``result_of`` gives the results of a list of words."""
         self.result_of, self.recent, self.older = result_of, {}, {}
 
-    def of(self, words: set) -> dict:
-        """The results of ``words``.  Those of very long words are not kept."""
+    def listed(self, words: list) -> list:
+        """The results of ``words``, all different, in their order.  Those of very long words are not kept."""
         if len(self.recent) > KEPT_WORDS:
             self.recent, self.older = {}, self.recent
-        found = {word: self.recent[word] for word in words if word in self.recent}
-        missing = words.difference(found)
-        if self.older:
-            again = {word: self.older[word] for word in missing if word in self.older}
-            self.recent.update(again)
-            found.update(again)
-            missing.difference_update(again)
-        if missing:
-            words = list(missing)
-            new = dict(zip(words, self.result_of(words)))
-            self.recent.update((word, result) for word, result in new.items() if len(word) <= KEPT_LENGTH)
-            found.update(new)
+        found = list(map(self.recent.get, words))
+        missing = [at for at, result in enumerate(found) if result is None]
+        for at in missing if self.older else ():
+            if (result := self.older.get(words[at])) is not None:
+                found[at] = self.recent[words[at]] = result
+        missing = [at for at in missing if found[at] is None]
+        for first in range(0, len(missing), ENCODED_TOGETHER):
+            places = missing[first : first + ENCODED_TOGETHER]
+            for at, result in zip(places, self.result_of([words[at] for at in places])):
+                found[at] = result
+                if len(words[at]) <= KEPT_LENGTH:
+                    self.recent[words[at]] = result
         return found
 
+    def of(self, words: set) -> dict:
+        """The results of ``words`` by word."""
+        words = list(words)
+        return dict(zip(words, self.listed(words)))
+
 
 def kept_results(purpose: str, definition: str, result_of) -> KeptResults:
     """This worker's results for ``purpose`` with one tokenizer."""
@@ -97,25 +104,31 @@ def slices(text, boundary: re.Pattern) -> Iterator:
     yield text[at:] if at else text
 
 
-def looked_up(texts: Iterable, boundary: re.Pattern, split, results_of) -> Iterator[tuple[int, list]]:
-    """The results of the words of ``texts``, as (number of the text, results) in order.
+def parts_together(texts: Iterable, boundary: re.Pattern, most: int = SLICE) -> Iterator[list[tuple]]:
+    """``texts`` in groups of about ``most`` characters, as (number of the text, part of it) in order.
 
-    Texts are taken together up to about SLICE characters, so a word that they share is
-    looked for once.  A longer text gives several parts, cut where ``boundary`` matches.
-    ``results_of`` gives a dict for a set of words.
+    A longer text gives several parts, cut where ``boundary`` matches.
     """
     group, size = [], 0
-
-    def results() -> Iterator[tuple[int, list]]:
-        known = results_of(set().union(*(words for _, words in group)))
-        for number, words in group:
-            yield number, list(map(known.__getitem__, words))
-
     for number, text in enumerate(texts):
         for part in slices(text, boundary):
-            group.append((number, split(part)))
+            group.append((number, part))
             size += len(part)
-            if size >= SLICE:
-                yield from results()
+            if size >= most:
+                yield group
                 group, size = [], 0
-    yield from results()
+    if group:
+        yield group
+
+
+def looked_up(texts: Iterable, boundary: re.Pattern, split, results_of) -> Iterator[tuple[int, list]]:
+    """The results of the words of ``texts``, as (number of the text, results) in order.
+
+    Texts are taken together, so a word that they share is looked for once.  A long text
+    gives several parts.  ``results_of`` gives a dict for a set of words.
+    """
+    for group in parts_together(texts, boundary):
+        split_parts = [(number, split(part)) for number, part in group]
+        known = results_of(set().union(*(words for _, words in split_parts)))
+        for number, words in split_parts:
+            yield number, list(map(known.__getitem__, words))

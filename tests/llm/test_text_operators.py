@@ -20,7 +20,7 @@ from salesmart.llm.components import connected_components
 from salesmart.llm.exact_duplicates import combine, exact_duplicates, fingerprint
 from salesmart.llm.license_scan import scan_licenses
 from salesmart.llm.license_texts import known_texts
-from salesmart.llm.packing import pack_documents, plan_sequences
+from salesmart.llm.packing import ids_of_texts, pack_documents, plan_sequences
 from salesmart.llm.personal_data import find_personal_data, scan_personal_data
 from salesmart.llm.quality_rules import rate_documents
 from salesmart.llm.queries import tokenizer_path
@@ -333,3 +333,21 @@ def test_archived_pages_are_read_back(spark, scratch):
 def test_archives_go_to_the_stores_that_spark_names():
     named = {"s3a://bucket/a": "s3://bucket/a", "file:/tmp/a": "file:///tmp/a", "hdfs://host/a": "hdfs://host/a"}
     assert {path: store_uri(path) for path in named} == named
+
+
+def test_words_of_many_texts_are_encoded_once():
+    """Texts of several megabytes ask for each of their words once, whatever white space lies between."""
+    words = [f"w{i}" for i in range(200)] + ["a\x1cb", "\xa0", "\u6587"]
+    rng, asked = random.Random(5), []
+    texts = ["", " \n"] + ["".join(w + rng.choice(" \t\x0b\r\n") for w in rng.choices(words, k=1000)) for _ in range(700)]
+
+    def results_of(different):
+        asked.extend(filter(None, different))
+        return [word.encode() for word in different]
+
+    found = dict.fromkeys(range(len(texts)), b"")
+    for number, ids in ids_of_texts((text.encode() for text in texts), results_of):
+        found[number] += ids
+    assert sum(map(len, texts)) > 2 << 20
+    assert list(found.values()) == [b"".join(re.split(rb"[\x20\x09-\x0D]+", text.encode())) for text in texts]
+    assert sorted(asked) == sorted(words)
