@@ -10,6 +10,9 @@ from salesmart.functions.money import money, to_cents
 from salesmart.functions.tax import DEFAULT_RATE, price_with_tax, register_tax_function
 from salesmart.operators.transactions import approved
 
+#: Payments whose baskets one task pairs, about.
+PAYMENTS_A_TASK = 200_000
+
 TAXED_LINE_COLUMNS = [
     "transaction_id",
     "timestamp",
@@ -140,23 +143,28 @@ def bought_together(transactions: DataFrame, products: DataFrame, k: int = 5) ->
     ``baskets`` counts the payments that hold both; ties go to the smaller companion id.  A
     product that is listed twice counts once, as does a payment that was delivered twice.
 
-    Baskets are joined with themselves on the payment, each pair once.  Adaptive execution
-    splits the join where a basket is very wide, and pairs are counted before the shuffle
-    that brings the companions of a product together.
+    Baskets are joined with themselves on the payment, each pair once.  The number of tasks
+    follows the number of payments, so the memory of a task does not grow with the table.
     """
+    tasks = 1 + transactions.count() // PAYMENTS_A_TASK
     items = (
         approved(transactions)
         .select("transaction_id", F.explode("product_ids").alias("_item"))
         .select("transaction_id", basket_item_id(F.col("_item")).alias("product_id"))
         .where("product_id IS NOT NULL")
-        .distinct()
     )
     catalogue = products.select("product_id", F.col("name").alias("product_name"))
-    known = items.join(catalogue.select("product_id"), "product_id", "left_semi")
+    known = (
+        items.join(catalogue.select("product_id"), "product_id", "left_semi")
+        .repartition(tasks, "transaction_id")
+        .distinct()
+    )
     pairs = (
         known.alias("a")
         .join(known.alias("b"), F.expr("a.transaction_id = b.transaction_id AND a.product_id < b.product_id"))
-        .groupBy(F.col("a.product_id").alias("low"), F.col("b.product_id").alias("high"))
+        .select(F.col("a.product_id").alias("low"), F.col("b.product_id").alias("high"))
+        .repartition(tasks, "low", "high")
+        .groupBy("low", "high")
         .agg(F.count("*").alias("baskets"))
     )
     sides = F.array(

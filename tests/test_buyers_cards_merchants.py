@@ -6,6 +6,7 @@ All names, cards and payments are made up for the tests.
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -41,6 +42,18 @@ def test_companions_count_every_pair_of_a_wide_basket(spark):
     assert {r.companion_name for r in got if r.companion_id % 9 == 0} <= {None}
 
 
+def test_tasks_that_pair_baskets_follow_the_number_of_payments(spark, monkeypatch, capsys):
+    monkeypatch.setattr(products, "PAYMENTS_A_TASK", 10)
+    table = spark.createDataFrame([payment(i, items=["1", "2", "3"][i % 2 :]) for i in range(60)], TRANSACTIONS)
+    catalogue = spark.createDataFrame([(i, f"p{i}", 1.0) for i in (1, 2, 3)], PRODUCTS)
+    together = products.bought_together(table, catalogue, k=1)
+    together.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(transaction_id#\d+L?, 7\)", plan)
+    assert re.search(r"hashpartitioning\(low#\d+L?, high#\d+L?, 7\)", plan)
+    assert {(r.product_id, r.companion_id, r.baskets) for r in together.collect()} == {(1, 2, 30), (2, 3, 60), (3, 2, 60)}
+
+
 def _km(a, b):
     """Distance by the angle between the two directions, another formula than the library's."""
     u, v = (
