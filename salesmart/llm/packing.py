@@ -28,7 +28,14 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.common import BUCKET_ROWS, running_totals
 from salesmart.llm.exact_duplicates import text_slices
-from salesmart.llm.tokenizing import broadcast_tokenizer, encode, kept_results, parts_together
+from salesmart.llm.tokenizing import (
+    ENCODED_TOGETHER,
+    KEPT_LENGTH,
+    KEPT_WORDS,
+    broadcast_tokenizer,
+    encode,
+    parts_together,
+)
 from salesmart.sources.store import cut_lineage
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -93,17 +100,64 @@ def lookup_table(plan: list[tuple[int, Counter[int]]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
-def ids_of_texts(texts: Iterable[bytes], results_of) -> Iterator[tuple[int, bytes]]:
+class KeptIds:
+    """Token ids of the words met lately, in Arrow arrays.
+
+    A word takes some 45 bytes there, a third of what it takes as Python objects.
+    """
+
+    def __init__(self):
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self.used, self.turn = np.empty(0, np.int32), 0
+
+    def of(self, words: pa.Array, results_of) -> pa.Array:
+        """The ids of ``words``, all different.  ``results_of`` gives those of a list of unknown ones."""
+        self.turn += 1
+        at = pc.index_in(words, value_set=self.words)
+        unknown = words.filter(at.is_null())
+        new = [
+            pa.array(results_of(unknown[first : first + ENCODED_TOGETHER].to_pylist()), pa.large_binary())
+            for first in range(0, len(unknown), ENCODED_TOGETHER)
+        ]
+        at = at.fill_null(-1).to_numpy(zero_copy_only=False)
+        self.used[at[at >= 0]] = self.turn
+        places = np.where(at >= 0, at, len(self.words) - 1 + np.cumsum(at < 0))
+        known = pa.concat_arrays([self.ids, *new])
+        self._keep(pa.concat_arrays([self.words, unknown]), known)
+        return known.take(pa.array(places))
+
+    def _keep(self, words: pa.Array, ids: pa.Array) -> None:
+        """Keep ``words`` but very long ones; if they are too many, those used last, and of these the oldest."""
+        used = np.append(self.used, np.full(len(words) - len(self.used), self.turn, np.int32))
+        kept = pc.binary_length(words).to_numpy() <= KEPT_LENGTH
+        if len(words) > KEPT_WORDS:
+            kept[::-1][np.argsort(used[::-1], kind="stable")[: -KEPT_WORDS // 2]] = False
+        if not kept.all():
+            words, ids, used = words.filter(pa.array(kept)), ids.filter(pa.array(kept)), used[kept]
+        self.words, self.ids, self.used = words, ids, used
+
+
+_kept_ids: dict[str, KeptIds] = {}
+
+
+def kept_ids(definition: str) -> KeptIds:
+    """What this worker knows of words with one tokenizer; it outlives a task."""
+    return _kept_ids.setdefault(definition, KeptIds())
+
+
+def ids_of_texts(
+    texts: Iterable[bytes], results_of, kept: KeptIds | None = None
+) -> Iterator[tuple[int, bytes]]:
     """Token ids of ``texts``, as (number of the text, ids of a part of it) in order.
 
-    ``results_of`` gives the ids of each word of a list.  It sees a word once for many
-    texts; Arrow splits the texts, numbers their words and strings the ids together.
+    ``results_of`` gives the ids of each word of a list.  It sees only words that are not
+    in ``kept``; Arrow splits the texts, numbers their words and strings the ids together.
     """
+    kept = kept or KeptIds()
     for group in parts_together(texts, SPACE, TOGETHER):
         words = pc.ascii_split_whitespace(pa.array([part for _, part in group], pa.large_string()))
         numbered = words.values.dictionary_encode()
-        different = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(results_of(different), pa.large_binary()).take(numbered.indices)
+        ids = kept.of(numbered.dictionary, results_of).take(numbered.indices)
         _, starts, data = ids.buffers()
         at = np.frombuffer(starts, np.int64)[words.offsets.to_numpy()].tolist()
         strung = memoryview(data or b"")
@@ -123,13 +177,12 @@ def _tokenized_pieces(definition, capacity: int):
         def encoded(words: list[str]) -> Iterator[bytes]:
             return (array("I", ids).tobytes() for ids in encode(definition.value, words))
 
-        kept = kept_results("ids", definition.value, encoded)
-
+        kept = kept_ids(definition.value)
         for batch in batches:
             data, at = text_slices(batch.column("text"))
             texts = (data[start:end].tobytes() for start, end in zip(at, at[1:]))
             doc_ids, rows = batch.column("doc_id").to_pylist(), []
-            for row, parts in groupby(ids_of_texts(texts, kept.listed), itemgetter(0)):
+            for row, parts in groupby(ids_of_texts(texts, encoded, kept), itemgetter(0)):
                 ids, doc_id = b"".join([found for _, found in parts]) + END, doc_ids[row]
                 for piece, first in enumerate(range(0, len(ids), step)):
                     own = ids[first : first + step]

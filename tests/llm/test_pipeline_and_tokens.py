@@ -5,11 +5,14 @@ All texts are made up for the tests.
 
 import os
 import random
+import tracemalloc
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from salesmart.llm import tokenizing
+from salesmart.llm import packing, tokenizing
 from salesmart.llm.quality_rules import prior_of_rates, rate_documents
 from salesmart.llm.token_counts import count_tokens
 from salesmart.llm.tokenizing import encode, tokenizer_definition
@@ -89,3 +92,35 @@ def test_long_words_are_counted_but_never_kept(spark):
     kept = tokenizing.KeptResults(lambda words: map(len, words))
     assert kept.of({"a" * 5000, "b"}) == {"a" * 5000: 5000, "b": 1}
     assert list(kept.recent) == ["b"]
+
+
+def test_a_worker_keeps_token_ids_in_little_memory():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    run = packing._tokenized_pieces(SimpleNamespace(value=tokenizer_definition(path)), 2048)
+    pack = lambda words: list(run(iter([pa.RecordBatch.from_pydict({"doc_id": [1], "text": [" ".join(words)]})])))
+    pack(["warm", "up"])
+    words = [f"made{i}up" for i in range(50_000)]
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        pack(words)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert held < 80 * len(words)
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(packing, "KEPT_WORDS", 100)
+    monkeypatch.setattr(packing, "TOGETHER", 400)
+    rng, kept, asked = random.Random(3), packing.KeptIds(), []
+    texts = [" ".join(["often", "x" * 70, *(f"w{rng.randrange(400)}" for _ in range(90))]) for _ in range(50)]
+
+    def results_of(words):
+        asked.extend(words)
+        return [word.encode() for word in words]
+
+    found = [ids for _, ids in packing.ids_of_texts((text.encode() for text in texts), results_of, kept)]
+    assert [bytes(ids) for ids in found] == [text.replace(" ", "").encode() for text in texts]
+    assert len(kept.words) == len(kept.ids) == len(kept.used) <= 100
+    assert asked.count("often") == 1 and asked.count("x" * 70) == len(texts) and len(asked) > 600
