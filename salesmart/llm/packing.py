@@ -31,7 +31,6 @@ from salesmart.llm.exact_duplicates import text_slices
 from salesmart.llm.tokenizing import (
     ENCODED_TOGETHER,
     KEPT_LENGTH,
-    KEPT_WORDS,
     broadcast_tokenizer,
     encode,
     parts_together,
@@ -42,7 +41,9 @@ SPACE = re.compile(rb"[\x20\x09-\x0D]")
 ID_BYTES = 4
 END = (0).to_bytes(ID_BYTES, "little")
 #: Bytes of texts whose words are looked up together.
-TOGETHER = 1 << 23
+TOGETHER = 6_000_000
+#: Words whose ids a worker keeps at most.
+KEPT_WORDS = 750_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -101,37 +102,39 @@ def lookup_table(plan: list[tuple[int, Counter[int]]]) -> np.ndarray:
 
 
 class KeptIds:
-    """Token ids of the words met lately, in Arrow arrays.
+    """Token ids of the words met often or lately, in Arrow arrays.
 
     A word takes some 45 bytes there, a third of what it takes as Python objects.
     """
 
     def __init__(self):
         self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-        self.used, self.turn = np.empty(0, np.int32), 0
+        self.used = np.empty(0, np.float32)
 
     def of(self, words: pa.Array, results_of) -> pa.Array:
-        """The ids of ``words``, all different.  ``results_of`` gives those of a list of unknown ones."""
-        self.turn += 1
-        at = pc.index_in(words, value_set=self.words)
-        unknown = words.filter(at.is_null())
-        new = [
-            pa.array(results_of(unknown[first : first + ENCODED_TOGETHER].to_pylist()), pa.large_binary())
-            for first in range(0, len(unknown), ENCODED_TOGETHER)
-        ]
-        at = at.fill_null(-1).to_numpy(zero_copy_only=False)
-        self.used[at[at >= 0]] = self.turn
-        places = np.where(at >= 0, at, len(self.words) - 1 + np.cumsum(at < 0))
-        known = pa.concat_arrays([self.ids, *new])
-        self._keep(pa.concat_arrays([self.words, unknown]), known)
-        return known.take(pa.array(places))
-
-    def _keep(self, words: pa.Array, ids: pa.Array) -> None:
-        """Keep ``words`` but very long ones; if they are too many, those used last, and of these the oldest."""
-        used = np.append(self.used, np.full(len(words) - len(self.used), self.turn, np.int32))
+        """The ids of each of ``words``.  ``results_of`` gives those of a list of different unknown ones."""
+        # Kept words come first, so their numbers are their places; unknown words follow.
+        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
+        numbers, different = numbered.indices[len(self.words) :], numbered.dictionary
+        unknown, new = different[len(self.words) :], []
+        for first in range(0, len(unknown), ENCODED_TOGETHER):
+            new += results_of(unknown[first : first + ENCODED_TOGETHER].to_pylist())
+        known = pa.concat_arrays([self.ids, pa.array(new, pa.large_binary())])
+        met = np.zeros(len(different), np.float32)
+        met[numbers.to_numpy()] = 1
+        met[: len(self.used)] += self.used
+        self._keep(different, known, met)
+        return known.take(numbers)
+
+    def _keep(self, words: pa.Array, ids: pa.Array, used: np.ndarray) -> None:
+        """Keep ``words`` but very long ones; if they are too many, those used most, and of these the newest.
+
+        Uses count a tenth less after each such choice, so words of earlier texts make room in time.
+        """
         kept = pc.binary_length(words).to_numpy() <= KEPT_LENGTH
         if len(words) > KEPT_WORDS:
-            kept[::-1][np.argsort(used[::-1], kind="stable")[: -KEPT_WORDS // 2]] = False
+            kept[np.argsort(used, kind="stable")[: -KEPT_WORDS * 3 // 4]] = False
+            used = used * np.float32(0.9)
         if not kept.all():
             words, ids, used = words.filter(pa.array(kept)), ids.filter(pa.array(kept)), used[kept]
         self.words, self.ids, self.used = words, ids, used
@@ -156,8 +159,7 @@ def ids_of_texts(
     kept = kept or KeptIds()
     for group in parts_together(texts, SPACE, TOGETHER):
         words = pc.ascii_split_whitespace(pa.array([part for _, part in group], pa.large_string()))
-        numbered = words.values.dictionary_encode()
-        ids = kept.of(numbered.dictionary, results_of).take(numbered.indices)
+        ids = kept.of(words.values, results_of)
         _, starts, data = ids.buffers()
         at = np.frombuffer(starts, np.int64)[words.offsets.to_numpy()].tolist()
         strung = memoryview(data or b"")
@@ -193,6 +195,8 @@ def _tokenized_pieces(definition, capacity: int):
                 [pa.array(c, t) for c, t in zip(columns, types)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"],
             )
+            # Workers outlive their tasks, and Arrow would keep what it needed for these texts.
+            pa.default_memory_pool().release_unused()
 
     return run
 

@@ -124,3 +124,34 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
     assert [bytes(ids) for ids in found] == [text.replace(" ", "").encode() for text in texts]
     assert len(kept.words) == len(kept.ids) == len(kept.used) <= 100
     assert asked.count("often") == 1 and asked.count("x" * 70) == len(texts) and len(asked) > 600
+
+
+def test_a_worker_gives_back_the_memory_of_texts_it_packed():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    run = packing._tokenized_pieces(SimpleNamespace(value=tokenizer_definition(path)), 2048)
+    texts = [_text(seed, 5000) for seed in range(50)] * 12
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+
+    def resident():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    pa.default_memory_pool().release_unused()
+    assert sum(pieces.num_rows for pieces in run(iter([batch]))) >= len(texts)
+    before = resident()
+    pa.default_memory_pool().release_unused()
+    assert before - resident() < 10_000_000
+
+
+def test_words_met_often_outlast_many_new_ones(monkeypatch):
+    monkeypatch.setattr(packing, "KEPT_WORDS", 100)
+    kept, asked = packing.KeptIds(), []
+
+    def results_of(words):
+        asked.extend(words)
+        return [word.encode() for word in words]
+
+    for turn in range(12):
+        words = [f"new{turn}x{number}" for number in range(80)] + ["often"] * (turn not in (5, 6, 8))
+        list(packing.ids_of_texts([" ".join(words).encode()], results_of, kept))
+    assert asked.count("often") == 1 and len(asked) == 12 * 80 + 1
