@@ -17,7 +17,7 @@ import zlib
 from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -29,11 +29,10 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import BUCKET_ROWS, running_totals
 from salesmart.llm.exact_duplicates import text_slices
 from salesmart.llm.tokenizing import (
-    ENCODED_TOGETHER,
     KEPT_LENGTH,
     broadcast_tokenizer,
-    encode,
     parts_together,
+    tokenizer_of,
 )
 from salesmart.sources.store import cut_lineage
 
@@ -42,6 +41,8 @@ ID_BYTES = 4
 END = (0).to_bytes(ID_BYTES, "little")
 #: Bytes of texts whose words are looked up together.
 TOGETHER = 6_000_000
+#: New words that the library gets as one text.  It takes more time per word for longer texts.
+ENCODED_TOGETHER = 200
 #: Words whose ids a worker keeps at most.
 KEPT_WORDS = 750_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -101,6 +102,19 @@ def lookup_table(plan: list[tuple[int, Counter[int]]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
+def ids_of_words(definition: str, words: list[str]) -> list[bytes]:
+    """Token ids of each word.
+
+    The library gets the words as one text, which takes it half the time that they take one
+    by one.  Where a token starts in the text tells its word.
+    """
+    found = tokenizer_of(definition).encode(" ".join(words), add_special_tokens=False)
+    ends = np.cumsum([len(word) + 1 for word in words])
+    at = np.searchsorted(np.array([start for start, _ in found.offsets], np.int64), ends) * ID_BYTES
+    ids = array("I", found.ids).tobytes()
+    return [ids[start:end] for start, end in pairwise([0, *at.tolist()])]
+
+
 class KeptIds:
     """Token ids of the words met often or lately, in Arrow arrays.
 
@@ -176,8 +190,8 @@ def _tokenized_pieces(definition, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = capacity * ID_BYTES
 
-        def encoded(words: list[str]) -> Iterator[bytes]:
-            return (array("I", ids).tobytes() for ids in encode(definition.value, words))
+        def encoded(words: list[str]) -> list[bytes]:
+            return ids_of_words(definition.value, words)
 
         kept = kept_ids(definition.value)
         for batch in batches:

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import os
 import random
 import tracemalloc
+from array import array
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -155,3 +156,18 @@ def test_words_met_often_outlast_many_new_ones(monkeypatch):
         words = [f"new{turn}x{number}" for number in range(80)] + ["often"] * (turn not in (5, 6, 8))
         list(packing.ids_of_texts([" ".join(words).encode()], results_of, kept))
     assert asked.count("often") == 1 and len(asked) == 12 * 80 + 1
+
+
+def test_new_words_are_encoded_together_as_each_by_itself(monkeypatch):
+    definition = tokenizer_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    odd = ["", "it's", "'tis", "x<|endoftext|>y", "été", "́a", "İIı", "a b", "‍", "각각", "\U0001f600!?"]
+    words, calls = [*odd, *(f"made{number}up," for number in range(989))], []
+
+    def counted(*args):
+        calls.append(args)
+        return tokenizing.tokenizer_of(*args)
+
+    monkeypatch.setattr(packing, "tokenizer_of", counted)
+    found = packing.KeptIds().of(pa.array(words, pa.large_string()), lambda new: packing.ids_of_words(definition, new))
+    alone = [array("I", ids).tobytes() for ids in encode(definition, words)]
+    assert found.to_pylist() == alone and len(calls) == len(words) / packing.ENCODED_TOGETHER
